@@ -19,7 +19,11 @@ from ledgerspark.operators.standardize import (CHRONOLOGICAL, LEDGER_COLUMNS, ap
 from ledgerspark.operators.conform import conform_ledger
 from ledgerspark.functions.dates import date_month_first
 from ledgerspark.operators.standardize import union_sources as stack_sources, xml_raw_lines
+from ledgerspark.config import LEDGER_PACK_ORDER
+from ledgerspark.plans.ledger_pack import ledger_reports, run_batch_packs, run_ledger_pack
 from ledgerspark.plans.materialize import materialized
+from ledgerspark.session import new_work_dir
+from ledgerspark.sinks.packs import write_report_pack as write_pack
 from ledgerspark.sources.exports import cells, classify_files
 from ledgerspark.sources.tables import ExportTables
 
@@ -228,3 +232,30 @@ def unique_vouchers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.approx_count_distinct("voucher_no", 0.005).alias("unique_vouchers"),
     ).select(F.lit(None).cast("string").alias("source_file"), "lines", "unique_vouchers")
     return per_file.unionByName(overall)
+
+
+# ---------------------------------------------------------------------- packs
+
+def ledger_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole ledger-profile job: write the ledger table, refused files, quarantined
+    fragments and the thirteen reports; return the pack manifest."""
+    out = out_dir or new_work_dir(spark, "ledger-pack")
+    build = build_ledger(ExportTables(spark, tables_dir))
+    build.lines.write.mode("overwrite").parquet(f"{out}/ledger_table")
+    build.rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
+    build.quarantined.write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
+    lines = spark.read.parquet(f"{out}/ledger_table")
+    return run_ledger_pack(lines, f"{out}/reports")
+
+
+def write_report_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the thirteen ledger reports, given in reverse order, as a pack in configured order."""
+    lines = ledger_lines(spark, tables_dir)
+    reports = list(reversed(ledger_reports(lines)))
+    return write_pack(reports, LEDGER_PACK_ORDER, out_dir or new_work_dir(spark, "report-pack"))
+
+
+def batch_ledger_packs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger pack of every upload batch, each batch on its own accepted files."""
+    files = ExportTables(spark, tables_dir).files
+    return run_batch_packs(ledger_lines(spark, tables_dir), files, out_dir or new_work_dir(spark, "batch-packs"))

@@ -39,14 +39,22 @@ def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def materialized(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[str, ...],
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``kind`` of this input snapshot, built and written on first use."""
+def written_once(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[str, ...],
+                 write: Callable[[str], None]) -> str:
+    """Path of the table ``kind`` of this input snapshot; ``write(path)`` runs on first use only."""
     sig = input_signature(spark, tables_dir, inputs)
     key = (spark.sparkContext.applicationId, kind, f"{tables_dir}:{sig}")
     path = _WRITTEN.get(key)
     if path is None:
         path = f"{shared_dir(spark)}/ledgerspark/{kind}-{sig}"
-        build().write.mode("overwrite").parquet(path)
+        write(path)
         _WRITTEN[key] = path
+    return path
+
+
+def materialized(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[str, ...],
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``kind`` of this input snapshot, built and written on first use."""
+    path = written_once(spark, tables_dir, kind, inputs,
+                        lambda p: build().write.mode("overwrite").parquet(p))
     return spark.read.parquet(path)
