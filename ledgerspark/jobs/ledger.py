@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import (EXPENSE_KEYWORDS, JOURNAL_KEYWORDS, PURCHASE_KEYWORDS, SALES_KEYWORDS)
 from ledgerspark.functions.text import any_column_contains, contains_any
-from ledgerspark.operators import audit, summaries
+from ledgerspark.operators import audit, reviews, summaries
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.standardize import (CHRONOLOGICAL, LEDGER_COLUMNS, apply_dr_cr, build_ledger,
                                                chronological_order, coerce_amounts, derive_amount_per_row)
@@ -259,3 +259,20 @@ def batch_ledger_packs(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The ledger pack of every upload batch, each batch on its own accepted files."""
     files = ExportTables(spark, tables_dir).files
     return run_batch_packs(ledger_lines(spark, tables_dir), files, out_dir or new_work_dir(spark, "batch-packs"))
+
+
+# ------------------------------------------------------------------- reviews
+
+def latest_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reviewed tabular ledger line with its latest auditor verdict."""
+    return reviews.latest_review_labels(ledger_lines(spark, tables_dir),
+                                        ExportTables(spark, tables_dir).line_reviews)
+
+
+def review_verdict_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of every ledger line being misposted or fraudulent, learned from auditors' verdicts."""
+    lines = ledger_lines(spark, tables_dir)
+    labels = reviews.latest_review_labels(lines, ExportTables(spark, tables_dir).line_reviews)
+    features = reviews.line_features(lines).checkpoint(eager=True)
+    model = reviews.train_risk_model(features, labels)
+    return reviews.score_lines(model, features)

@@ -1,6 +1,6 @@
 """SQL statements (DuckDB dialect) that state what some jobs return.
 
-Each ``sql/<job>.sql`` file computes a job's result directly from the export
+Each ``<job>.sql`` file beside this module computes a job's result directly from the export
 tables registered as views under their own names. The tests run them with
 DuckDB and compare with the Spark jobs.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 
 
 def statements() -> dict[str, str]:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import date_day_first
 from ledgerspark.operators import register as R
 from ledgerspark.operators.ordering import with_position
+from ledgerspark.plans import register_pack as P
 from ledgerspark.plans.materialize import materialized
+from ledgerspark.session import new_work_dir
 from ledgerspark.sources.tables import ExportTables
 
 REGISTER_INPUTS = ("export_files", "export_rows", "voucher_xml")
@@ -111,3 +113,16 @@ def ledger_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gst_summary_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: gross CGST, SGST, IGST, CESS and their total."""
     return R.gst_summary_gross(register_table(spark, tables_dir))
+
+
+def preview_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report request's first 100 filtered lines (file order) with the filtered total."""
+    requests = ExportTables(spark, tables_dir).report_requests
+    return P.preview(requests, register_table(spark, tables_dir))
+
+
+def register_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole register-profile job: filter each request's file and write its chosen sheets."""
+    requests = ExportTables(spark, tables_dir).report_requests
+    return P.run_register_pack(requests, register_table(spark, tables_dir),
+                               out_dir or new_work_dir(spark, "register-pack"))
