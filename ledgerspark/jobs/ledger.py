@@ -241,7 +241,7 @@ def ledger_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     fragments and the thirteen reports; return the pack manifest."""
     out = out_dir or new_work_dir(spark, "ledger-pack")
     build = build_ledger(ExportTables(spark, tables_dir))
-    build.lines.write.mode("overwrite").parquet(f"{out}/ledger_table")
+    ledger_lines(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/ledger_table")
     build.rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
     build.quarantined.write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
     lines = spark.read.parquet(f"{out}/ledger_table")

@@ -21,11 +21,16 @@ def extension(file_name):
     return F.when(F.instr(file_name, ".") > 0, F.lower(F.substring_index(file_name, ".", -1)))
 
 
+def reader_of(file_name):
+    """The reader ('tabular' or 'xml') a file name's extension selects; null when unsupported."""
+    readers = F.create_map(*[x for k, v in READERS.items() for x in (F.lit(k), F.lit(v))])
+    ext = extension(file_name)
+    return F.when(ext.isNotNull(), F.element_at(readers, ext))
+
+
 def classify_files(files: DataFrame) -> DataFrame:
     """One row per file: file_id, file_name, reader, accepted, reason."""
-    readers = F.create_map(*[x for k, v in READERS.items() for x in (F.lit(k), F.lit(v))])
-    reader = F.element_at(readers, extension(F.col("file_name")))
-    reader = F.when(extension(F.col("file_name")).isNotNull(), reader)
+    reader = reader_of(F.col("file_name"))
     return files.select(
         "file_id", "file_name",
         reader.alias("reader"),
@@ -35,9 +40,12 @@ def classify_files(files: DataFrame) -> DataFrame:
 
 
 def accepted_files(files: DataFrame, reader: str) -> DataFrame:
-    """Files accepted for one reader (``tabular`` or ``xml``), with all file columns."""
-    kinds = classify_files(files).where(F.col("reader") == reader).select("file_id", "reader")
-    return files.join(kinds, "file_id", "inner").drop("reader")
+    """Files accepted for one reader (``tabular`` or ``xml``), with all file columns.
+
+    A filter on the file table itself, so that the planner sees its true (small)
+    size when choosing how to join it with the rows.
+    """
+    return files.where(F.coalesce(reader_of(F.col("file_name")) == reader, F.lit(False)))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -45,8 +53,15 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Export rows with each re-delivered row_id kept once (copies are identical)."""
-    return rows.dropDuplicates(["row_id"])
+    """Export rows with each re-delivered row_id kept once (copies are identical).
+
+    Rows are hash-partitioned by row_id into the configured number of shuffle
+    partitions, which also serves the de-duplication, so the CPU-heavy
+    layout and typing that follow run on every core even when the table is
+    small. row_id is unique but for copies, so no partition runs hot.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "row_id").dropDuplicates(["row_id"])
 
 
 def tabular_rows(files: DataFrame, rows: DataFrame) -> DataFrame:

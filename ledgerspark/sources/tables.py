@@ -16,6 +16,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    A small table stored as one unsplittable Parquet row group is read by one
+    task; for CPU-heavy parsing it is redistributed round-robin over the
+    cores. Inputs with enough splits (any large table) are left as they are,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass
 class ExportTables:
     """Lazy handles on the upload-service tables of one folder."""
@@ -36,7 +48,7 @@ class ExportTables:
 
     @property
     def vouchers(self) -> DataFrame:
-        return self.table("voucher_xml")
+        return spread(self.table("voucher_xml"))
 
     @property
     def xml_requests(self) -> DataFrame:
