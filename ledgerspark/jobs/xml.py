@@ -6,6 +6,7 @@ Each function reads ``export_files``, ``voucher_xml`` and, where named,
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,10 +113,10 @@ def export_filtered_lines(spark: SparkSession, tables_dir: str, out_dir: str | N
     t = ExportTables(spark, tables_dir)
     staged = _staged(spark, tables_dir)
     status = X.request_status(t.xml_requests, _xml_files(spark, tables_dir))
-    lines = X.filtered_request_lines(status, staged)
+    lines = X.filtered_request_lines(status, staged).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir or new_work_dir(spark, "xml-exports")
-    lines.write.mode("overwrite").partitionBy("request_id").parquet(out)
-    counts = spark.read.parquet(out).groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+    lines.hint("rebalance", "request_id").write.mode("overwrite").partitionBy("request_id").parquet(out)
+    counts = lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     return status.join(counts, "request_id", "left").select(
         "request_id", "file_id", "status",
         F.when(F.col("status") == "ok", F.coalesce("_n", F.lit(0))).cast("long").alias("rows_after_filter"))
@@ -137,7 +138,8 @@ def upload_xml_preview(spark: SparkSession, tables_dir: str, out_dir: str | None
     files = ExportTables(spark, tables_dir).files
     counts = stage_voucher_lines(spark, tables_dir)
     preview = preview_raw(spark, tables_dir)
-    preview.write.mode("overwrite").partitionBy("file_id").parquet(out_dir or new_work_dir(spark, "xml-previews"))
+    preview.hint("rebalance", "file_id").write.mode("overwrite").partitionBy("file_id").parquet(
+        out_dir or new_work_dir(spark, "xml-previews"))
     is_xml = F.coalesce(F.lower(F.col("file_name")).endswith(".xml"), F.lit(False))
     j = files.select("file_id", is_xml.alias("_xml")).join(counts, "file_id", "left")
     total = F.when(F.col("_xml"), F.coalesce("line_count", F.lit(0))).cast("long")

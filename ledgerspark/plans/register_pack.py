@@ -106,6 +106,7 @@ def run_register_pack(requests: DataFrame, register: DataFrame, out_dir: str) ->
     chosen = m.where(F.col("status") == "ok").select("request_id", "sheet")
     for name, df in sheets(lines).items():
         wanted = chosen.where(F.col("sheet") == name).select("request_id")
-        df.join(wanted, "request_id", "left_semi").write.mode("overwrite").partitionBy("request_id").parquet(
+        df.join(wanted, "request_id", "left_semi").hint("rebalance", "request_id").write.mode(
+            "overwrite").partitionBy("request_id").parquet(
             f"{out_dir}/{name.lower().replace(' ', '_')}")
     return m
