@@ -40,7 +40,7 @@ def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     Built once per input snapshot and written to the shared folder; reports read it back.
     """
     return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS,
-                        lambda: build_ledger(ExportTables(spark, tables_dir)).lines)
+                        lambda: build_ledger(ExportTables(spark, tables_dir)).lines, cluster_by=("date",))
 
 
 # ------------------------------------------------------------ ingestion steps

@@ -27,7 +27,8 @@ MASTER_COLUMNS = ("date", "voucher_no", "voucher_type", "party_ledger", "ledger"
 def register_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed register table with row_id and batch_id (unsorted)."""
     return materialized(spark, tables_dir, "register", REGISTER_INPUTS,
-                        lambda: R.normalize_register(R.register_layout(ExportTables(spark, tables_dir))))
+                        lambda: R.normalize_register(R.register_layout(ExportTables(spark, tables_dir))),
+                        cluster_by=("date",))
 
 
 def _layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,9 +106,25 @@ def matches_types(voucher_type: Column, voucher_types: Column) -> Column:
     return (F.size(pieces) == 0) | hit
 
 
+def literal_bound(spark, text: str | None):
+    """A fixed bound read month first into a date, or None when absent or unreadable."""
+    if text is None or text == "":
+        return None
+    return spark.range(1).select(bound_date(F.lit(text)).alias("d")).first()["d"]
+
+
 def filter_date_range(register: DataFrame, from_date: str | None, to_date: str | None) -> DataFrame:
-    return register.where(in_date_range(F.col("date"), F.lit(from_date).cast("string"),
-                                        F.lit(to_date).cast("string")))
+    """Lines within fixed inclusive bounds; unreadable bounds are ignored.
+
+    The bounds are read once into literal dates, so the comparison reaches the
+    Parquet scan as a pushed filter.
+    """
+    lo, hi = literal_bound(register.sparkSession, from_date), literal_bound(register.sparkSession, to_date)
+    if lo is not None:
+        register = register.where(F.col("date") >= F.lit(lo))
+    if hi is not None:
+        register = register.where(F.col("date") <= F.lit(hi))
+    return register
 
 
 def filter_voucher_types(register: DataFrame, voucher_types: str | None) -> DataFrame:

@@ -53,8 +53,16 @@ def written_once(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[
 
 
 def materialized(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[str, ...],
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``kind`` of this input snapshot, built and written on first use."""
-    path = written_once(spark, tables_dir, kind, inputs,
-                        lambda p: build().write.mode("overwrite").parquet(p))
-    return spark.read.parquet(path)
+                 build: Callable[[], DataFrame], cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """The table ``kind`` of this input snapshot, built and written on first use.
+
+    ``cluster_by`` sorts each written file by those columns (no shuffle), so
+    that Parquet min/max statistics let filters on them skip row groups.
+    """
+    def write(path: str) -> None:
+        df = build()
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
+        df.write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(written_once(spark, tables_dir, kind, inputs, write))
