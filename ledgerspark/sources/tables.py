@@ -30,12 +30,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 @dataclass
 class ExportTables:
-    """Lazy handles on the upload-service tables of one folder."""
+    """Lazy handles on the upload-service tables of one folder.
+
+    ``frames`` may supply some tables directly (for example those read from a
+    folder of uploaded files by :func:`ledgerspark.sources.uploads.read_upload_folder`);
+    the others are read from ``<folder>/<table>.parquet``.
+    """
 
     spark: SparkSession
     folder: str
+    frames: dict[str, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self.frames and name in self.frames:
+            return self.frames[name]
         return self.spark.read.parquet(table_path(self.folder, name))
 
     @property
