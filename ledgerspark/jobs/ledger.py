@@ -222,17 +222,15 @@ def suspicious_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_vouchers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct voucher numbers per source file and overall (HyperLogLog++ sketch)."""
-    lines = ledger_lines(spark, tables_dir)
-    per_file = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("voucher_no", 0.005).alias("unique_vouchers"))
-    overall = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("voucher_no", 0.005).alias("unique_vouchers"),
-    ).select(F.lit(None).cast("string").alias("source_file"), "lines", "unique_vouchers")
-    return per_file.unionByName(overall)
+    """Distinct voucher numbers per source file and overall, estimated with a sketch.
 
+    Each group gets a HyperLogLog++ estimate (0.5% standard error, one
+    fixed-size sketch per group, merged map-side). Groups whose estimate is
+    small, where one collision is already a visible share, are counted
+    exactly from their own rows only; large groups keep the estimate.
+    """
+    return summaries.approx_distinct_by(ledger_lines(spark, tables_dir), "source_file", "voucher_no",
+                                        "unique_vouchers")
 
 # ---------------------------------------------------------------------- packs
 
