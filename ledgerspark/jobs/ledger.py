@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import (EXPENSE_KEYWORDS, JOURNAL_KEYWORDS, PURCHASE_KEYWORDS, SALES_KEYWORDS)
 from ledgerspark.functions.text import any_column_contains, contains_any
+from ledgerspark.jobs import xml
 from ledgerspark.operators import audit, reviews, summaries
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.standardize import (CHRONOLOGICAL, LEDGER_COLUMNS, apply_dr_cr, build_ledger,
@@ -39,8 +40,11 @@ def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Built once per input snapshot and written to the shared folder; reports read it back.
     """
-    return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS,
-                        lambda: build_ledger(ExportTables(spark, tables_dir)).lines, cluster_by=("date",))
+    def build() -> DataFrame:
+        staged = xml.staged_lines(spark, tables_dir)
+        return build_ledger(ExportTables(spark, tables_dir), staged).lines
+
+    return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS, build, cluster_by=("date",))
 
 
 # ------------------------------------------------------------ ingestion steps

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import date_day_first
 from ledgerspark.operators import register as R
 from ledgerspark.operators.ordering import with_position
+from ledgerspark.jobs import xml
 from ledgerspark.plans import register_pack as P
 from ledgerspark.plans.materialize import materialized
 from ledgerspark.session import new_work_dir
@@ -26,9 +27,11 @@ MASTER_COLUMNS = ("date", "voucher_no", "voucher_type", "party_ledger", "ledger"
 
 def register_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed register table with row_id and batch_id (unsorted)."""
-    return materialized(spark, tables_dir, "register", REGISTER_INPUTS,
-                        lambda: R.normalize_register(R.register_layout(ExportTables(spark, tables_dir))),
-                        cluster_by=("date",))
+    def build() -> DataFrame:
+        staged = xml.staged_lines(spark, tables_dir)
+        return R.normalize_register(R.register_layout(ExportTables(spark, tables_dir), staged))
+
+    return materialized(spark, tables_dir, "register", REGISTER_INPUTS, build, cluster_by=("date",))
 
 
 def _layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,8 +82,10 @@ def staged_path(spark: SparkSession, tables_dir: str) -> str:
     return written_once(spark, tables_dir, "staged-xml", XML_INPUTS, stage)
 
 
-def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(staged_path(spark, tables_dir)).drop("batch_id")
+def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw line table of this input snapshot, parsed and staged once."""
+    return spark.read.parquet(staged_path(spark, tables_dir)).select(*V.RAW_LINE_COLUMNS)
+
 
 
 def stage_voucher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,20 +100,20 @@ def stage_voucher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_raw_date_range(spark: SparkSession, tables_dir: str, from_date: str | None = "2024-07-01",
                           to_date: str | None = "2024-09-30") -> DataFrame:
     """Staged raw lines within the inclusive date bounds."""
-    lines = X.filter_raw_date_range(_staged(spark, tables_dir), from_date, to_date)
+    lines = X.filter_raw_date_range(staged_lines(spark, tables_dir), from_date, to_date)
     return lines.select("vch_id", "entry_no", "date", "voucher_type", "amount")
 
 
 def filter_voucher_type_exact(spark: SparkSession, tables_dir: str, voucher_type: str | None = "SALES") -> DataFrame:
     """Staged raw lines whose voucher type equals the requested one, ignoring case."""
-    return X.filter_voucher_type_exact(_staged(spark, tables_dir), voucher_type).select(
+    return X.filter_voucher_type_exact(staged_lines(spark, tables_dir), voucher_type).select(
         "vch_id", "entry_no", "voucher_type")
 
 
 def export_filtered_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every XML filter request: write its filtered lines and report the remaining count."""
     t = ExportTables(spark, tables_dir)
-    staged = _staged(spark, tables_dir)
+    staged = staged_lines(spark, tables_dir)
     status = X.request_status(t.xml_requests, _xml_files(spark, tables_dir))
     lines = X.filtered_request_lines(status, staged).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir or new_work_dir(spark, "xml-exports")
@@ -128,7 +130,7 @@ PREVIEW_COLUMNS = ("date", "voucher_type", "voucher_no", "party", "ledger", "sto
 
 def preview_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100 staged lines of each XML file (by seq, entry_no) with its total line count."""
-    top = X.first_rows(_staged(spark, tables_dir), "file_id", ["seq", "entry_no"], PREVIEW_ROWS)
+    top = X.first_rows(staged_lines(spark, tables_dir), "file_id", ["seq", "entry_no"], PREVIEW_ROWS)
     return top.select("file_id", F.col("position").cast("int").alias("position"),
                       F.col("total_rows").cast("long").alias("total_rows"), *PREVIEW_COLUMNS)
 

@@ -30,13 +30,17 @@ REGISTER_COLUMNS = ("file_id", "row_no", "entry_no", "date", "voucher_no", "vouc
 FILE_ORDER = ("row_no", "entry_no")
 
 
-def register_layout(tables: ExportTables) -> DataFrame:
-    """Raw register text of every tabular row and every XML line, with row_id and batch_id."""
+def register_layout(tables: ExportTables, xml_lines: DataFrame | None = None) -> DataFrame:
+    """Raw register text of every tabular row and every XML line, with row_id and batch_id.
+
+    ``xml_lines`` may supply already parsed raw XML lines (the staged table).
+    """
     files = tables.files
     tab = conform_register_tabular(files, tables.rows).select(
         "row_id", "file_id", "row_no", F.lit(0).alias("entry_no"),
         *[c for c in LAYOUT_COLUMNS if c not in ("file_id", "row_no", "entry_no")])
-    xml_lines, _ = xml_raw_lines(files, tables.vouchers)
+    if xml_lines is None:
+        xml_lines, _ = xml_raw_lines(files, tables.vouchers)
     xml = register_layout_of_raw_lines(xml_lines)
     batches = files.select("file_id", "batch_id")
     return tab.unionByName(xml).join(batches, "file_id", "inner")

@@ -110,11 +110,19 @@ class LedgerBuild:
     quarantined: DataFrame    # malformed voucher fragments
 
 
-def build_ledger(tables: ExportTables) -> LedgerBuild:
-    """Build the ledger table of all accepted exports of one folder of tables."""
+def build_ledger(tables: ExportTables, xml_lines: DataFrame | None = None) -> LedgerBuild:
+    """Build the ledger table of all accepted exports of one folder of tables.
+
+    ``xml_lines`` may supply the raw XML lines already parsed (for example the
+    staged table), so that fragments are not parsed again; the quarantine is
+    then left to the job that parsed them.
+    """
     files = tables.files
     tabular = conform_ledger(files, tables.rows)
-    xml_lines, bad = xml_raw_lines(files, tables.vouchers)
+    if xml_lines is None:
+        xml_lines, bad = xml_raw_lines(files, tables.vouchers)
+    else:
+        bad = files.sparkSession.createDataFrame([], "vch_id long, file_id long, seq long, reason string")
     unioned = union_sources(tabular, xml_lines, files)
     return LedgerBuild(type_ledger(unioned), unioned, rejected_files(files), bad)
 
