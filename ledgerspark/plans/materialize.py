@@ -11,6 +11,7 @@ input files; changed inputs give a new table.
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from ledgerspark.session import shared_dir
 from ledgerspark.sources.tables import table_path
 
 _WRITTEN: dict[tuple[str, str, str], str] = {}
+_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
+_GUARD = threading.Lock()
 
 
 def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
@@ -44,11 +47,14 @@ def written_once(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[
     """Path of the table ``kind`` of this input snapshot; ``write(path)`` runs on first use only."""
     sig = input_signature(spark, tables_dir, inputs)
     key = (spark.sparkContext.applicationId, kind, f"{tables_dir}:{sig}")
-    path = _WRITTEN.get(key)
-    if path is None:
-        path = f"{shared_dir(spark)}/ledgerspark/{kind}-{sig}"
-        write(path)
-        _WRITTEN[key] = path
+    with _GUARD:
+        lock = _LOCKS.setdefault(key, threading.Lock())
+    with lock:  # concurrent callers wait for the one writer
+        path = _WRITTEN.get(key)
+        if path is None:
+            path = f"{shared_dir(spark)}/ledgerspark/{kind}-{sig}"
+            write(path)
+            _WRITTEN[key] = path
     return path
 
 
