@@ -25,7 +25,7 @@ from ledgerspark.plans.ledger_pack import ledger_reports, run_batch_packs, run_l
 from ledgerspark.plans.materialize import materialized
 from ledgerspark.session import new_work_dir
 from ledgerspark.sinks.packs import write_report_pack as write_pack
-from ledgerspark.sources.exports import cells, classify_files
+from ledgerspark.sources.exports import cells, classify_files, rejected_files
 from ledgerspark.sources.tables import ExportTables
 
 LINE_KEY = ("file_id", "row_no", "entry_no")
@@ -242,10 +242,9 @@ def ledger_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Whole ledger-profile job: write the ledger table, refused files, quarantined
     fragments and the thirteen reports; return the pack manifest."""
     out = out_dir or new_work_dir(spark, "ledger-pack")
-    build = build_ledger(ExportTables(spark, tables_dir))
     ledger_lines(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/ledger_table")
-    build.rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
-    build.quarantined.write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
+    rejected_files(ExportTables(spark, tables_dir).files).write.mode("overwrite").parquet(f"{out}/rejected_files")
+    xml.quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
     lines = spark.read.parquet(f"{out}/ledger_table")
     return run_ledger_pack(lines, f"{out}/reports")
 
