@@ -8,6 +8,8 @@ by grouped aggregations keyed by request_id.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerspark.config import PREVIEW_ROWS, REGISTER_ALL_SHEETS, REGISTER_SHEET
 from ledgerspark.functions.text import strip_ws
 from ledgerspark.operators import register as R
 from ledgerspark.plans.xml_upload import first_rows
+from ledgerspark.sinks.packs import PARALLEL_WRITES
 
 NO_DATA = "no data found after applying filters"
 
@@ -104,9 +107,14 @@ def run_register_pack(requests: DataFrame, register: DataFrame, out_dir: str) ->
     m.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     m = spark.read.parquet(f"{out_dir}/_manifest")
     chosen = m.where(F.col("status") == "ok").select("request_id", "sheet")
-    for name, df in sheets(lines).items():
+
+    def write_sheet(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         wanted = chosen.where(F.col("sheet") == name).select("request_id")
         df.join(wanted, "request_id", "left_semi").hint("rebalance", "request_id").write.mode(
-            "overwrite").partitionBy("request_id").parquet(
-            f"{out_dir}/{name.lower().replace(' ', '_')}")
+            "overwrite").partitionBy("request_id").parquet(f"{out_dir}/{name.lower().replace(' ', '_')}")
+
+    # The six sheets are independent jobs; a few run at once.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(write_sheet, sheets(lines).items()))
     return m
