@@ -15,6 +15,7 @@ from ledgerspark.functions.dates import voucher_date_iso
 from ledgerspark.plans import xml_upload as X
 from ledgerspark.plans.materialize import written_once
 from ledgerspark.session import new_work_dir
+from ledgerspark.sinks.packs import write_dataset
 from ledgerspark.sources import voucher_xml as V
 from ledgerspark.sources.exports import accepted_files
 from ledgerspark.sources.tables import ExportTables
@@ -110,14 +111,16 @@ def filter_voucher_type_exact(spark: SparkSession, tables_dir: str, voucher_type
         "vch_id", "entry_no", "voucher_type")
 
 
-def export_filtered_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every XML filter request: write its filtered lines and report the remaining count."""
+def export_filtered_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          fmt: str = "parquet") -> DataFrame:
+    """Answer every XML filter request: write its filtered lines (Parquet or CSV, one folder per
+    request) and report the remaining count."""
     t = ExportTables(spark, tables_dir)
     staged = staged_lines(spark, tables_dir)
     status = X.request_status(t.xml_requests, _xml_files(spark, tables_dir))
     lines = X.filtered_request_lines(status, staged).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir or new_work_dir(spark, "xml-exports")
-    lines.hint("rebalance", "request_id").write.mode("overwrite").partitionBy("request_id").parquet(out)
+    write_dataset(lines.hint("rebalance", "request_id"), out, fmt, partition_by="request_id")
     counts = lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     return status.join(counts, "request_id", "left").select(
         "request_id", "file_id", "status",

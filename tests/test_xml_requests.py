@@ -33,3 +33,20 @@ def test_fixed_bounds(spark):
     assert X.filter_voucher_type_exact(lines, "ALL").count() == 2
     assert X.filter_voucher_type_exact(lines, "sales").count() == 2
     assert X.filter_voucher_type_exact(lines, " sales").count() == 0
+
+
+def test_export_as_csv(spark, data_dir):
+    import glob
+    import os
+    import tempfile
+
+    from ledgerspark.jobs import xml
+
+    out = tempfile.mkdtemp(prefix="exports-")
+    status = xml.export_filtered_lines(spark, os.path.join(data_dir, "sf0.001"), out, fmt="csv").collect()
+    ok = [r for r in status if r.status == "ok" and r.rows_after_filter]
+    assert ok
+    r = ok[0]
+    written = spark.read.option("header", "true").csv(f"{out}/request_id={r.request_id}")
+    assert written.count() == r.rows_after_filter
+    assert glob.glob(f"{out}/request_id={r.request_id}/*.csv")
