@@ -55,3 +55,29 @@ def test_ingest_survives_restarts(spark, data_dir):
     expected = [tuple("" if v is None else str(v) for v in r) for r in want.collect()]
     assert len(key) == len(expected)
     assert sorted(key) == sorted(expected)
+
+
+def test_staging_survives_restarts(spark, data_dir):
+    from ledgerspark.sources import voucher_xml as V
+    from ledgerspark.operators.standardize import xml_raw_lines
+
+    folder = tempfile.mkdtemp(prefix="xml-arrivals-")
+    out = tempfile.mkdtemp(prefix="staged-")
+    src = os.path.join(data_dir, "sf0.001")
+    files = pq.read_table(f"{src}/export_files.parquet")
+    vouchers = pq.read_table(f"{src}/voucher_xml.parquet")
+    half = vouchers.num_rows // 2
+    stages = [[("voucher_xml", vouchers.slice(0, half))],                       # vouchers before their files
+              [("export_files", files), ("voucher_xml", vouchers.slice(0, 10))],  # files, and a re-delivery
+              [("voucher_xml", vouchers.slice(half))]]                           # the rest, late
+    for part, stage in enumerate(stages, start=1):
+        for name, table in stage:
+            write_part(folder, name, table, part)
+        stream = S.envelopes(S.table_stream(spark, folder, "export_files", S.FILES_SCHEMA), None,
+                             S.table_stream(spark, folder, "voucher_xml", S.VOUCHERS_SCHEMA))
+        S.start(stream, out, f"{out}/_checkpoint", S.staging_work(out)).awaitTermination()
+    got = sorted(tuple("" if v is None else str(v) for v in r) for r in S.staged_lines(spark, out).collect())
+    t = ExportTables(spark, src)
+    want_df, _ = xml_raw_lines(t.files, t.vouchers)
+    want = sorted(tuple("" if v is None else str(v) for v in r) for r in want_df.select(*V.RAW_LINE_COLUMNS).collect())
+    assert got == want
