@@ -15,7 +15,7 @@ def d(x):
 
 
 def golden_rows():
-    """A ten-line ledger worked out by hand; 6 April 2024 is a Saturday."""
+    """A made-up ten-line ledger with results worked out by hand; 6 April 2024 is a Saturday."""
     raw = [
         (1, "2024-04-01", "Sales", "S1", "Acme Ltd", "Acme Ltd", "Invoice 1", 1180, 0, 1180),
         (2, "2024-04-01", "Sales", "S1", "Sales Account", "Acme Ltd", "Invoice 1", 0, 1000, -1000),

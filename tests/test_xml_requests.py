@@ -6,6 +6,7 @@ LINES = "file_id long, seq long, vch_id long, entry_no int, date string, voucher
 
 
 def test_request_statuses_and_filters(spark):
+    # Staged lines and requests made up for the test.
     lines = spark.createDataFrame([
         (1, 1, 11, 0, "2024-07-01", "Sales"), (1, 2, 12, 0, "2024-09-30", " Sales"),
         (1, 3, 13, 0, "", "Sales"), (1, 4, 14, 0, "soon", "sales"), (1, 5, 15, 0, "2024-10-01", "SALES"),
