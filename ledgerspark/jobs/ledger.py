@@ -102,9 +102,18 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_sources(conform_ledger(t.files, t.rows), xml_lines, t.files).drop("row_id", "batch_id", "has_party")
 
 
-def standardize_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger table with positions in chronological order."""
-    return with_position(ledger_lines(spark, tables_dir), chronological_order()).select(*REGISTER_COLUMNS)
+def standardize_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the ledger table with positions in chronological order.
+
+    Also writes the refused files (``rejected_files``) and the malformed
+    voucher fragments (``quarantined_vouchers``) beside it.
+    """
+    out = out_dir or new_work_dir(spark, "ledger-table")
+    ranked = with_position(ledger_lines(spark, tables_dir), chronological_order()).select(*REGISTER_COLUMNS)
+    ranked.write.mode("overwrite").parquet(f"{out}/ledger_table")
+    rejected_files(ExportTables(spark, tables_dir).files).write.mode("overwrite").parquet(f"{out}/rejected_files")
+    xml.quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
+    return spark.read.parquet(f"{out}/ledger_table")
 
 
 def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,13 +62,20 @@ def _xml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_files(ExportTables(spark, tables_dir).files, "xml")
 
 
-def scan_voucher_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw line table of all accepted XML exports."""
+def _raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ExportTables(spark, tables_dir)
     parsed, _ = V.parse(t.vouchers.join(_xml_files(spark, tables_dir).select("file_id"), "file_id", "left_semi"))
     return V.raw_lines(parsed).select(*V.RAW_LINE_COLUMNS)
 
 
+def scan_voucher_xml(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The raw line table of all accepted XML exports; malformed fragments are written
+    to ``<out_dir>/quarantined_vouchers`` with vch_id and file_id."""
+    out = out_dir or new_work_dir(spark, "voucher-scan")
+    quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
+    return _raw_lines(spark, tables_dir)
+
+
 def quarantined_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed fragments of accepted XML files, with vch_id, file_id, seq and reason."""
     t = ExportTables(spark, tables_dir)
@@ -79,7 +86,7 @@ def quarantined_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_path(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the staged raw lines of this input snapshot, staged on first use."""
     def stage(path: str) -> None:
-        X.stage_lines(scan_voucher_xml(spark, tables_dir), _xml_files(spark, tables_dir), path)
+        X.stage_lines(_raw_lines(spark, tables_dir), _xml_files(spark, tables_dir), path)
     return written_once(spark, tables_dir, "staged-xml", XML_INPUTS, stage)
 
 
@@ -122,9 +129,12 @@ def export_filtered_lines(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or new_work_dir(spark, "xml-exports")
     write_dataset(lines.hint("rebalance", "request_id"), out, fmt, partition_by="request_id")
     counts = lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
-    return status.join(counts, "request_id", "left").select(
+    result = status.join(counts, "request_id", "left").select(
         "request_id", "file_id", "status",
         F.when(F.col("status") == "ok", F.coalesce("_n", F.lit(0))).cast("long").alias("rows_after_filter"))
+    # Every request, failed ones with their status, is recorded beside the exports.
+    result.write.mode("overwrite").parquet(f"{out}/_requests")
+    return spark.read.parquet(f"{out}/_requests")
 
 
 PREVIEW_COLUMNS = ("date", "voucher_type", "voucher_no", "party", "ledger", "stock_item", "amount", "dr_cr",
@@ -141,10 +151,11 @@ def preview_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_xml_preview(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole upload job: refuse non-XML files, stage XML files and write each one's preview."""
     files = ExportTables(spark, tables_dir).files
+    out = out_dir or new_work_dir(spark, "xml-upload")
     counts = stage_voucher_lines(spark, tables_dir)
+    quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
     preview = preview_raw(spark, tables_dir)
-    preview.hint("rebalance", "file_id").write.mode("overwrite").partitionBy("file_id").parquet(
-        out_dir or new_work_dir(spark, "xml-previews"))
+    preview.hint("rebalance", "file_id").write.mode("overwrite").partitionBy("file_id").parquet(f"{out}/previews")
     is_xml = F.coalesce(F.lower(F.col("file_name")).endswith(".xml"), F.lit(False))
     j = files.select("file_id", is_xml.alias("_xml")).join(counts, "file_id", "left")
     total = F.when(F.col("_xml"), F.coalesce("line_count", F.lit(0))).cast("long")

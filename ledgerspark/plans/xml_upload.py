@@ -27,8 +27,8 @@ def stage_lines(lines: DataFrame, staged_files: DataFrame, path: str) -> DataFra
     """
     spark = lines.sparkSession
     out = lines.withColumn("batch_id", F.col("file_id"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
     counts = spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("line_count"))
     return (staged_files.select("file_id").distinct()
             .join(counts.withColumnRenamed("batch_id", "file_id"), "file_id", "left")

@@ -77,7 +77,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").partitionBy("epoch").parquet(path)
+    """Write ``df`` as the epoch's partition of ``path``, replacing only that partition."""
+    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(path))
 
 
 def _envelope_schema() -> str:
@@ -141,10 +143,8 @@ def staging_work(out: str) -> EpochWork:
         xml_files = accepted_files(files, "xml").select("file_id")
         parsed, bad = V.parse(vouchers.join(xml_files, "file_id", "left_semi"))
         lines = V.raw_lines(parsed).withColumn("epoch", F.lit(epoch))
-        spark = files.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        lines.withColumn("batch_id", F.col("file_id")).write.mode("overwrite").partitionBy(
-            "batch_id", "epoch").parquet(f"{out}/staged")
+        (lines.withColumn("batch_id", F.col("file_id")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "epoch").parquet(f"{out}/staged"))
         _write_epoch(bad, f"{out}/quarantine", epoch)
     return work
 
@@ -152,7 +152,6 @@ def staging_work(out: str) -> EpochWork:
 def start(stream: DataFrame, out: str, checkpoint: str, work: EpochWork, available_now: bool = True,
           name: str | None = None) -> StreamingQuery:
     """Start the micro-batch job; with ``available_now`` it stops after all present input."""
-    stream.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     writer = stream.writeStream.foreachBatch(epoch_processor(out, work)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

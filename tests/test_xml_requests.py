@@ -51,3 +51,23 @@ def test_export_as_csv(spark, data_dir):
     written = spark.read.option("header", "true").csv(f"{out}/request_id={r.request_id}")
     assert written.count() == r.rows_after_filter
     assert glob.glob(f"{out}/request_id={r.request_id}/*.csv")
+
+
+def test_staging_replaces_a_batch_and_refuses_unknown_ones(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    path = tempfile.mkdtemp(prefix="staged-") + "/lines"
+    cols = "file_id long, seq long, vch_id long, entry_no int, date string, voucher_type string"
+    first = spark.createDataFrame([(1, 1, 11, 0, "", "Sales"), (1, 2, 12, 0, "", "Sales"),
+                                   (2, 1, 21, 0, "", "Journal")], cols)
+    files = spark.createDataFrame([(1,), (2,), (3,)], "file_id long")
+    counts = {r.file_id: r.line_count for r in X.stage_lines(first, files, path).collect()}
+    assert counts == {1: 2, 2: 1, 3: 0}
+    again = spark.createDataFrame([(1, 1, 11, 0, "", "Sales")], cols)
+    X.stage_lines(again, spark.createDataFrame([(1,)], "file_id long"), path)
+    assert X.read_staged(spark, path, 1).count() == 1      # replaced, not added to
+    assert X.read_staged(spark, path, 2).count() == 1      # other batches untouched
+    with pytest.raises(KeyError):
+        X.read_staged(spark, path, 99)
