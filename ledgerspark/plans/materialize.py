@@ -52,7 +52,8 @@ def written_once(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[
     with lock:  # concurrent callers wait for the one writer
         path = _WRITTEN.get(key)
         if path is None:
-            path = f"{shared_dir(spark)}/ledgerspark/{kind}-{sig}"
+            app = hashlib.sha256(spark.sparkContext.applicationId.encode()).hexdigest()[:8]
+            path = f"{shared_dir(spark)}/ledgerspark/{kind}-{sig}-{app}"  # one writer per application
             write(path)
             _WRITTEN[key] = path
     return path
