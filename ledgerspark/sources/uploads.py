@@ -8,9 +8,9 @@ Spark's ``binaryFile`` source and decoded on the executors, one file per
 record: like Spark's multi-line CSV mode, a file whose quoted cells may hold
 line breaks cannot be split, and its header must be read with its rows.
 
-CSV is read as UTF-8 (a byte-order mark is dropped, bad bytes replaced), with
-comma separators and doubled-quote escapes. XML is read as UTF-8 with bad
-bytes dropped. Other files are listed with no rows, so they are refused by
+CSV is read as UTF-8 by default (a byte-order mark is dropped, bad bytes
+replaced), with comma separators and doubled-quote escapes. XML is read as
+UTF-8 by default with bad bytes dropped. Another encoding can be named. Other files are listed with no rows, so they are refused by
 extension like any unsupported upload.
 """
 
@@ -34,39 +34,47 @@ _DECODED = ("path string, kind string, row_no long, header array<string>, cells
             "seq long, fragment string")
 
 
-def _csv_rows(content: bytes) -> list[list[str]]:
-    text = content.decode("utf-8-sig", errors="replace")
+def _csv_rows(content: bytes, encoding: str) -> list[list[str]]:
+    text = content.decode("utf-8-sig" if encoding.lower().replace("-", "") == "utf8" else encoding,
+                          errors="replace")
     return [row for row in csv.reader(io.StringIO(text, newline=""))]
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoder(encoding: str):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _decode(batches, encoding)
+    return decode
+
+
+def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             name = path.rsplit("/", 1)[-1].lower()
             data = bytes(content)
             if name.endswith(".csv") or name.endswith((".xlsx", ".xlsm")):
-                rows = _csv_rows(data) if name.endswith(".csv") else first_sheet_rows(data)
+                rows = _csv_rows(data, encoding) if name.endswith(".csv") else first_sheet_rows(data)
                 if rows:
                     header = [h if h is not None else "" for h in rows[0]]
                     out.append((path, "header", 0, header, None, None, None))
                     for n, cells in enumerate(rows[1:], start=1):
                         out.append((path, "row", n, None, [None if c == "" else c for c in cells], None, None))
             elif name.endswith(".xml"):
-                text = data.decode("utf-8", errors="ignore")
+                text = data.decode(encoding, errors="ignore")
                 for seq, m in enumerate(_VOUCHER.finditer(text), start=1):
                     out.append((path, "voucher", None, None, None, seq, m.group(0)))
         yield pd.DataFrame(out, columns=["path", "kind", "row_no", "header", "cells", "seq", "fragment"])
 
 
-def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None = None
-                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None = None,
+                       encoding: str = "utf-8") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(export_files, export_rows, voucher_xml) of every file under ``folder``.
 
     file_id numbers the files 1..n in path order; row_id and vch_id are
     ``file_id * 2**32`` plus the row or voucher position, so they are unique
     for up to 2**31 files of up to 2**32 rows each. batch_id defaults to the
-    folder.
+    folder. ``encoding`` names the text encoding of CSV and XML files (for
+    example ``utf-16`` for voucher exports written that way).
     """
     binary = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     listing = binary.load(folder).select("path", "length", "modificationTime")
@@ -76,7 +84,7 @@ def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None =
         F.element_at(F.split("path", "/"), -1).alias("file_name"), "path",
         F.col("modificationTime").alias("uploaded_at"), F.col("length").alias("size_bytes"))
     ids = meta.select("path", "file_id")
-    decoded = (binary.load(folder).select("path", "content").mapInPandas(_decode, _DECODED)
+    decoded = (binary.load(folder).select("path", "content").mapInPandas(_decoder(encoding), _DECODED)
                .join(ids, "path", "inner"))
     headers = decoded.where(F.col("kind") == "header").select("file_id", "header")
     reader = reader_of(F.col("file_name"))
