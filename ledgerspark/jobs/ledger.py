@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.config import (EXPENSE_KEYWORDS, JOURNAL_KEYWORDS, PURCHASE_KEYWORDS, SALES_KEYWORDS)
+from ledgerspark.config import (EXPENSE_KEYWORDS, JOURNAL_KEYWORDS, LEDGER_PACK_ORDER, PURCHASE_KEYWORDS,
+                                SALES_KEYWORDS)
+from ledgerspark.functions.dates import date_month_first
 from ledgerspark.functions.text import any_column_contains, contains_any
 from ledgerspark.jobs import xml
 from ledgerspark.operators import audit, reviews, summaries
+from ledgerspark.operators.conform import conform_ledger
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.standardize import (CHRONOLOGICAL, LEDGER_COLUMNS, apply_dr_cr, build_ledger,
-                                               chronological_order, coerce_amounts, derive_amount_per_row)
-from ledgerspark.operators.conform import conform_ledger
-from ledgerspark.functions.dates import date_month_first
-from ledgerspark.operators.standardize import union_sources as stack_sources, xml_raw_lines
-from ledgerspark.config import LEDGER_PACK_ORDER
+                                               chronological_order, coerce_amounts, derive_amount_per_row,
+                                               xml_raw_lines)
+from ledgerspark.operators.standardize import union_sources as stack_sources
 from ledgerspark.plans.ledger_pack import ledger_reports, run_batch_packs, run_ledger_pack
 from ledgerspark.plans.materialize import materialized
 from ledgerspark.session import new_work_dir
@@ -30,8 +31,6 @@ from ledgerspark.sources.tables import ExportTables
 
 LINE_KEY = ("file_id", "row_no", "entry_no")
 REGISTER_COLUMNS = ("position", *LEDGER_COLUMNS)
-
-
 LEDGER_INPUTS = ("export_files", "export_rows", "voucher_xml")
 
 
