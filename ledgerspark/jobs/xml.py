@@ -22,6 +22,7 @@ from ledgerspark.sources.tables import ExportTables
 
 XML_INPUTS = ("export_files", "voucher_xml")
 ONLY_XML = "only XML is supported"
+QUARANTINE_SUFFIX = "-quarantine"
 
 
 def _parsed_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,31 +63,38 @@ def _xml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_files(ExportTables(spark, tables_dir).files, "xml")
 
 
-def _raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = ExportTables(spark, tables_dir)
-    parsed, _ = V.parse(t.vouchers.join(_xml_files(spark, tables_dir).select("file_id"), "file_id", "left_semi"))
-    return V.raw_lines(parsed).select(*V.RAW_LINE_COLUMNS)
-
-
 def scan_voucher_xml(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw line table of all accepted XML exports; malformed fragments are written
     to ``<out_dir>/quarantined_vouchers`` with vch_id and file_id."""
     out = out_dir or new_work_dir(spark, "voucher-scan")
     quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
-    return _raw_lines(spark, tables_dir)
+    return staged_lines(spark, tables_dir)
 
 
 def quarantined_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed fragments of accepted XML files, with vch_id, file_id, seq and reason."""
-    t = ExportTables(spark, tables_dir)
-    _, bad = V.parse(t.vouchers.join(_xml_files(spark, tables_dir).select("file_id"), "file_id", "left_semi"))
-    return bad
+    return spark.read.parquet(staged_path(spark, tables_dir) + QUARANTINE_SUFFIX)
 
 
 def staged_path(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the staged raw lines of this input snapshot, staged on first use."""
+    """Folder of the staged raw lines of this input snapshot, staged on first use.
+
+    Fragments are parsed once: the parsed vouchers are kept (memory, then disk)
+    while both the staged lines and the quarantine (``<folder>-quarantine``)
+    are written from them.
+    """
     def stage(path: str) -> None:
-        X.stage_lines(_raw_lines(spark, tables_dir), _xml_files(spark, tables_dir), path)
+        xml_files = _xml_files(spark, tables_dir)
+        vouchers = ExportTables(spark, tables_dir).vouchers.join(xml_files.select("file_id"), "file_id", "left_semi")
+        parsed, bad = V.parse(vouchers)
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            X.stage_lines(V.raw_lines(parsed).select(*V.RAW_LINE_COLUMNS), xml_files, path)
+            parsed.where(~F.col("well_formed")).select(
+                "vch_id", "file_id", "seq", F.lit("malformed voucher XML").alias("reason")
+            ).write.mode("overwrite").parquet(path + QUARANTINE_SUFFIX)
+        finally:
+            parsed.unpersist()
     return written_once(spark, tables_dir, "staged-xml", XML_INPUTS, stage)
 
 
@@ -95,7 +103,6 @@ def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(staged_path(spark, tables_dir)).select(*V.RAW_LINE_COLUMNS)
 
 
-
 def stage_voucher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every accepted XML file's raw lines under its own batch; per-file line counts."""
     path = staged_path(spark, tables_dir)
