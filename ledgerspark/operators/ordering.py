@@ -27,9 +27,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     counts = dict(
         (r["pid"], r["n"]) for r in
         ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect())
-    n_parts = ordered.rdd.getNumPartitions()
-    sizes = [counts.get(i, 0) for i in range(n_parts)]
-    offsets = [0] + list(accumulate(sizes))[:-1] if sizes else [0]
+    # Partitions without rows are absent from the counts and need no offset of their own.
+    sizes = [counts.get(i, 0) for i in range(max(counts) + 1)] if counts else [0]
+    offsets = [0] + list(accumulate(sizes))[:-1]
     offset_of = F.array(*[F.lit(o).cast("long") for o in offsets])
     local_index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _INDEX_BITS)
     position = F.element_at(offset_of, pid + 1) + local_index + 1

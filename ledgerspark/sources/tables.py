@@ -24,8 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
     cores. Inputs with enough splits (any large table) are left as they are,
     so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access leave the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 @dataclass
