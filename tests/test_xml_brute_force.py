@@ -107,3 +107,43 @@ def test_parser_matches_element_tree(spark, data_dir, folder):
     got = [tuple(r) for r in V.raw_lines(parsed).select(*cols).collect()]
     assert {r.vch_id for r in bad.collect()} == bad_want
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staged_previews_and_filters_match(spark, data_dir, folder):
+    from test_dates_brute_force import parse
+
+    from ledgerspark.jobs import xml
+
+    path = os.path.join(data_dir, folder)
+    files = {r["file_id"]: r["file_name"] for r in pq.read_table(f"{path}/export_files.parquet").to_pylist()}
+    accepted = {f for f, n in files.items() if "." in n and n.rsplit(".", 1)[1].lower() == "xml"}
+    lines = []
+    for r in pq.read_table(f"{path}/voucher_xml.parquet").to_pylist():
+        if r["file_id"] in accepted:
+            for line in brute_lines(r["fragment"]) or []:
+                lines.append((r["file_id"], r["seq"], r["vch_id"], *line))
+    # preview: first 100 lines per file by (seq, entry_no), with the file's total
+    want = {}
+    for f in accepted:
+        mine = sorted((x for x in lines if x[0] == f), key=lambda x: (x[1], x[3]))
+        for i, x in enumerate(mine[:100], start=1):
+            want[(f, i)] = (len(mine), x[4], x[6], x[8], x[9], x[10], x[11])
+    got = {(r.file_id, r.position): (r.total_rows, r.date, r.voucher_no, r.ledger, r.stock_item, r.amount, r.dr_cr)
+           for r in xml.preview_raw(spark, path).collect()}
+    assert got == want
+    # fixed-parameter filters
+    lo, hi = parse("2024-07-01", False), parse("2024-09-30", False)
+    want_dates = sorted((x[2], x[3]) for x in lines if (d := parse(x[4], False)) is not None and lo <= d <= hi)
+    got_dates = sorted((r.vch_id, r.entry_no) for r in xml.filter_raw_date_range(spark, path).collect())
+    assert got_dates == want_dates
+    want_types = sorted((x[2], x[3]) for x in lines if x[5].lower() == "sales")
+    assert sorted((r.vch_id, r.entry_no) for r in xml.filter_voucher_type_exact(spark, path).collect()) == want_types
+    # upload statuses
+    status = {r.file_id: (r.status, r.total_rows, r.preview_rows) for r in xml.upload_xml_preview(spark, path).collect()}
+    for f, name in files.items():
+        if name.lower().endswith(".xml"):
+            n = sum(1 for x in lines if x[0] == f)
+            assert status[f] == ("staged", n, min(100, n))
+        else:
+            assert status[f] == ("only XML is supported", None, None)
