@@ -147,3 +147,44 @@ def test_staged_previews_and_filters_match(spark, data_dir, folder):
             assert status[f] == ("staged", n, min(100, n))
         else:
             assert status[f] == ("only XML is supported", None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_filter_requests_match(spark, data_dir, folder):
+    import tempfile
+
+    from test_dates_brute_force import parse
+
+    from ledgerspark.jobs import xml
+
+    path = os.path.join(data_dir, folder)
+    files = {r["file_id"]: r["file_name"] for r in pq.read_table(f"{path}/export_files.parquet").to_pylist()}
+    accepted = {f for f, n in files.items() if "." in n and n.rsplit(".", 1)[1].lower() == "xml"}
+    lines = []
+    for r in pq.read_table(f"{path}/voucher_xml.parquet").to_pylist():
+        if r["file_id"] in accepted:
+            lines += [(r["file_id"], *line) for line in brute_lines(r["fragment"]) or []]
+    want = {}
+    for q in pq.read_table(f"{path}/xml_requests.parquet").to_pylist():
+        given = [b for b in (q["from_date"], q["to_date"]) if b not in (None, "")]
+        if q["file_id"] not in accepted:
+            want[q["request_id"]] = ("not found", None)
+            continue
+        if any(parse(b, False) is None for b in given):
+            want[q["request_id"]] = ("invalid bound", None)
+            continue
+        lo = parse(q["from_date"], False) if q["from_date"] else None
+        hi = parse(q["to_date"], False) if q["to_date"] else None
+        vt = q["voucher_type"]
+        n = 0
+        for x in (x for x in lines if x[0] == q["file_id"]):
+            d = parse(x[2], False)
+            if (lo or hi) and (d is None or (lo and d < lo) or (hi and d > hi)):
+                continue
+            if vt not in (None, "") and vt.lower() != "all" and x[3].lower() != vt.lower():
+                continue
+            n += 1
+        want[q["request_id"]] = ("ok", n)
+    out = tempfile.mkdtemp(prefix="exports-")
+    got = {r.request_id: (r.status, r.rows_after_filter) for r in xml.export_filtered_lines(spark, path, out).collect()}
+    assert got == want
