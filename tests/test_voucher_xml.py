@@ -37,3 +37,15 @@ def test_golden_voucher_lines(spark):
     entries = V.entries(parsed).orderBy("vch_id", "entry_no").collect()
     assert [(r.vch_id, r.entry_no, r.amount_raw) for r in entries] == [
         (1, 0, "-118"), (1, 1, "1,800"), (1, 2, "100"), (2, 0, None)]
+
+
+def test_attributes_on_fields(spark):
+    # A made-up fragment whose fields carry type attributes, as some exports write them.
+    frag = ('<VOUCHER><DATE TYPE="Date">20240401</DATE><NARRATION TYPE="String"> x &amp; y </NARRATION>'
+            '<ALLLEDGERENTRIES.LIST><LEDGERNAME TYPE="String">Rent</LEDGERNAME><AMOUNT TYPE="Amount">-10</AMOUNT>'
+            '</ALLLEDGERENTRIES.LIST></VOUCHER>')
+    df = spark.createDataFrame([(1, 1, 1, frag)], "vch_id long, file_id long, seq long, fragment string")
+    parsed, bad = V.parse(df)
+    r = V.raw_lines(parsed).first()
+    assert (r.date, r.narration, r.ledger, r.amount, r.dr_cr) == ("2024-04-01", "x & y", "Rent", Decimal("10.00"), "Dr")
+    assert bad.count() == 0
