@@ -18,7 +18,7 @@ from ledgerspark.jobs import xml
 from ledgerspark.operators import audit, reviews, summaries
 from ledgerspark.operators.conform import conform_ledger
 from ledgerspark.operators.ordering import with_position
-from ledgerspark.operators.standardize import (CHRONOLOGICAL, LEDGER_COLUMNS, apply_dr_cr, build_ledger,
+from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, build_ledger,
                                                chronological_order, coerce_amounts, derive_amount_per_row,
                                                xml_raw_lines)
 from ledgerspark.operators.standardize import union_sources as stack_sources
@@ -35,15 +35,16 @@ LEDGER_INPUTS = ("export_files", "export_rows", "voucher_xml")
 
 
 def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger table (unsorted, no positions) with row_id, batch_id and has_party.
+    """The ledger table in chronological order, with position, row_id, batch_id and has_party.
 
-    Built once per input snapshot and written to the shared folder; reports read it back.
+    Built once per input snapshot and written to the shared folder in position
+    order (so its files are clustered by date); reports read it back.
     """
     def build() -> DataFrame:
         staged = xml.staged_lines(spark, tables_dir)
-        return build_ledger(ExportTables(spark, tables_dir), staged).lines
+        return with_position(build_ledger(ExportTables(spark, tables_dir), staged).lines, chronological_order())
 
-    return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS, build, cluster_by=("date",))
+    return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS, build)
 
 
 # ------------------------------------------------------------ ingestion steps
@@ -108,8 +109,7 @@ def standardize_transactions(spark: SparkSession, tables_dir: str, out_dir: str
     voucher fragments (``quarantined_vouchers``) beside it.
     """
     out = out_dir or new_work_dir(spark, "ledger-table")
-    ranked = with_position(ledger_lines(spark, tables_dir), chronological_order()).select(*REGISTER_COLUMNS)
-    ranked.write.mode("overwrite").parquet(f"{out}/ledger_table")
+    ledger_lines(spark, tables_dir).select(*REGISTER_COLUMNS).write.mode("overwrite").parquet(f"{out}/ledger_table")
     rejected_files(ExportTables(spark, tables_dir).files).write.mode("overwrite").parquet(f"{out}/rejected_files")
     xml.quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
     return spark.read.parquet(f"{out}/ledger_table")
@@ -117,14 +117,15 @@ def standardize_transactions(spark: SparkSession, tables_dir: str, out_dir: str
 
 def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions of the ledger lines by date, then voucher number as text, nulls last."""
-    lines = ledger_lines(spark, tables_dir).select(*CHRONOLOGICAL)
-    return with_position(lines, chronological_order()).select("position", *LINE_KEY, "date", "voucher_no")
+    return ledger_lines(spark, tables_dir).select("position", *LINE_KEY, "date", "voucher_no")
 
 
 # ------------------------------------------------------------------ registers
 
 def _register(lines: DataFrame) -> DataFrame:
-    return with_position(lines, chronological_order()).select(*REGISTER_COLUMNS)
+    """Lines of the ledger table renumbered 1..n in ledger-table order (by their global position)."""
+    ranked = lines.withColumnRenamed("position", "_global")
+    return with_position(ranked, [F.col("_global").asc()]).select(*REGISTER_COLUMNS)
 
 
 def filter_keywords(lines: DataFrame, keywords, columns) -> DataFrame:
@@ -143,7 +144,8 @@ def purchase_keyword_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def voucher_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _register(ledger_lines(spark, tables_dir))
+    """Every ledger line with the ten canonical columns and its chronological position."""
+    return ledger_lines(spark, tables_dir).select(*REGISTER_COLUMNS)
 
 
 def purchase_register(spark: SparkSession, tables_dir: str) -> DataFrame:
