@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerspark.llm.common import stored, table
 
@@ -26,9 +28,11 @@ ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()), ("open", pa.bool_())])
 WIDTH = 4  # bytes of an id: little-endian unsigned 32-bit
 MERGED_PARTITIONS = 64  # partitions whose open sequences one task packs again
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 OUTPUT_BYTES = 8 << 20
 
+BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
 # str.split() also splits at these four, which tokenizers do not count as white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -42,13 +46,31 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
+        # Does the tokenizer fold case, part letters from marks, and spell bytes as letters? Then a new word seldom needs all its steps.
+        self.simple = all(self.full(w) == self.of_letters(w.lower().strip(".,")) + (self.full(".,") if "." in w else b"")
+                          for w in ("Stone", "ÜBERMÄSSIG", "née", "tree.,"))
+
+    def full(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def of_letters(self, word: str) -> bytes:
+        """Ids of a lower-case word of letters only, straight from the model."""
+        spelled = word if word.isascii() else BYTES.pre_tokenize_str(word)[0][0]
+        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        letters = word.rstrip(".,")
+        if not self.simple or not letters.isalpha() or not unicodedata.is_normalized("NFC", letters) or "Σ" in word or "İ" in word:
+            ids = self.full(word)
+        elif len(letters) < len(word):
+            ids = self[letters] + self[word[len(letters):]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            ids = self.of_letters(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids

@@ -4,7 +4,7 @@ import pytest
 
 # Texts made up for the tests: null, empty, blank, without words, other scripts, separators and lone marks.
 ODD_TEXTS = [None, "", " \n\t ", "!!! ...", "one", "ひとつ ふたつ　みっつ", "a\x1cb\x1dc d\x85e f", "<|endoftext|> a<|endoftext|>b",
-             "é e ́x", "ΣΑΣ ΟΔΟΣ", "don't we'll I'VE", "x" * 5000, "word " * 3000]
+             "é e ́x", "ΣΑΣ ΟΔΟΣ", "don't we'll I'VE", "Å é. ﬁn. Ǆ. ß. 한국어 각, 'S. a'b.. ŉ. ẞ İi. x.,., ., .a ªº ʰ.", "x" * 5000, "word " * 3000]
 
 
 @pytest.fixture(scope="session")
