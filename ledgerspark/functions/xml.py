@@ -1,9 +1,9 @@
 """XML text expressions: removal of characters that XML 1.0 does not allow.
 
-Allowed code points are 9, 10, 13, 20-D7FF and E000-FFFD (hex). Numeric
-character references to anything else, or references that cannot be read,
-are deleted; then literal characters outside the allowed set, including every
-character above FFFF, are deleted.
+Allowed code points are 9, A, D, 20-D7FF, E000-FFFD and 10000-10FFFF (hex).
+Numeric character references to anything else, or references that cannot be
+read, are deleted; then literal characters outside the allowed set, and every
+literal character above FFFF, are deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ _DISALLOWED_LITERAL = r"[^\x{9}\x{A}\x{D}\x{20}-\x{D7FF}\x{E000}-\x{FFFD}]"
 def _allowed(cp: Column) -> Column:
     return (cp.isin(9, 10, 13)
             | cp.between(0x20, 0xD7FF)
-            | cp.between(0xE000, 0xFFFD))
+            | cp.between(0xE000, 0xFFFD)
+            | cp.between(0x10000, 0x10FFFF))
 
 
 def _reference_allowed(ref: Column) -> Column:
@@ -41,9 +42,3 @@ def sanitize_xml(text: Column) -> Column:
     without_refs = F.aggregate(bad, text, lambda acc, r: F.replace(acc, r, F.lit("")))
     return F.regexp_replace(without_refs, _DISALLOWED_LITERAL, "")
 
-
-def element_blocks(text: Column, tag: str) -> Column:
-    """Every ``<tag>...</tag>`` (or self-closing ``<tag/>``) in document order, at any depth."""
-    t = tag.replace(".", r"\.")
-    pattern = rf"(?s)<{t}(?:\s[^>]*)?(?:/>|>.*?</{t}\s*>)"
-    return F.regexp_extract_all(text, F.lit(pattern), 0)

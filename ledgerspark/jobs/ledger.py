@@ -15,7 +15,7 @@ from ledgerspark.config import (EXPENSE_KEYWORDS, JOURNAL_KEYWORDS, LEDGER_PACK_
 from ledgerspark.functions.dates import date_month_first
 from ledgerspark.functions.text import any_column_contains, contains_any
 from ledgerspark.jobs import xml
-from ledgerspark.operators import audit, reviews, summaries
+from ledgerspark.operators import audit, checks, reviews, summaries
 from ledgerspark.operators.conform import conform_ledger
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, build_ledger,
@@ -236,13 +236,7 @@ def suspicious_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_vouchers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct voucher numbers per source file and overall, estimated with a sketch.
-
-    Each group gets a HyperLogLog++ estimate (0.5% standard error, one
-    fixed-size sketch per group, merged map-side). Groups whose estimate is
-    small, where one collision is already a visible share, are counted
-    exactly from their own rows only; large groups keep the estimate.
-    """
+    """Distinct voucher numbers per source file and overall, estimated in one pass with a sketch."""
     return summaries.approx_distinct_by(ledger_lines(spark, tables_dir), "source_file", "voucher_no",
                                         "unique_vouchers")
 
@@ -272,6 +266,54 @@ def batch_ledger_packs(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_batch_packs(ledger_lines(spark, tables_dir), files, out_dir or new_work_dir(spark, "batch-packs"))
 
 
+def ledger_table_by_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger table partitioned by upload batch; returns it as read back.
+
+    Only the partitions of the batches written are replaced. An empty batch_id
+    comes back as such, although a partition's folder cannot hold it.
+    """
+    out = out_dir or new_work_dir(spark, "ledger-by-batch")
+    lines = ledger_lines(spark, tables_dir).select("batch_id", *LEDGER_COLUMNS)
+    (lines.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(out))
+    read = spark.read.schema(lines.schema).parquet(out)
+    return read.select(F.coalesce("batch_id", F.lit("")).alias("batch_id"), *LEDGER_COLUMNS)
+
+
+# -------------------------------------------------------------------- checks
+
+def _signed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ExportTables(spark, tables_dir)
+    return checks.signed_lines(stack_sources(conform_ledger(t.files, t.rows), xml.staged_lines(spark, tables_dir), t.files))
+
+
+def voucher_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debits and credits of every voucher, and whether they are equal."""
+    return checks.voucher_balances(_signed_lines(spark, tables_dir))
+
+
+def trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly opening, debits, credits and closing of every ledger of each company."""
+    return checks.trial_balance(_signed_lines(spark, tables_dir), ExportTables(spark, tables_dir).files.select("file_id", "company"))
+
+
+def party_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Party names that are booked under several spellings."""
+    return checks.party_name_variants(ledger_lines(spark, tables_dir))
+
+
+def voucher_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voucher numbers missing from each company's series."""
+    return checks.voucher_number_gaps(ledger_lines(spark, tables_dir), ExportTables(spark, tables_dir).files.select("file_id", "company"))
+
+
+def audit_flag_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often auditors confirmed each audit flag."""
+    lines = ledger_lines(spark, tables_dir)
+    verdicts = reviews.latest_review_labels(lines, ExportTables(spark, tables_dir).line_reviews)
+    return checks.flag_results(audit.flagged_lines(lines), verdicts, audit.FLAG_LABELS)
+
+
 # ------------------------------------------------------------------- reviews
 
 def latest_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import date_day_first
+from ledgerspark.operators import checks
 from ledgerspark.operators import register as R
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.jobs import xml
@@ -130,3 +131,8 @@ def register_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     requests = ExportTables(spark, tables_dir).report_requests
     return P.run_register_pack(requests, register_table(spark, tables_dir),
                                out_dir or new_work_dir(spark, "register-pack"))
+
+
+def prior_year_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old entries in late uploads: lines dated before the financial year of their file's upload."""
+    return checks.prior_year_lines(register_table(spark, tables_dir), ExportTables(spark, tables_dir).files)

@@ -100,16 +100,12 @@ def staged_path(spark: SparkSession, tables_dir: str) -> str:
 
 def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw line table of this input snapshot, parsed and staged once."""
-    return spark.read.parquet(staged_path(spark, tables_dir)).select(*V.RAW_LINE_COLUMNS)
+    return X.staged_table(spark, staged_path(spark, tables_dir)).select(*V.RAW_LINE_COLUMNS)
 
 
 def stage_voucher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every accepted XML file's raw lines under its own batch; per-file line counts."""
-    path = staged_path(spark, tables_dir)
-    counts = spark.read.parquet(path).groupBy(F.col("batch_id").alias("file_id")).agg(
-        F.count(F.lit(1)).alias("line_count"))
-    return (_xml_files(spark, tables_dir).select("file_id").join(counts, "file_id", "left")
-            .select("file_id", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")))
+    return X.staged_counts(spark, staged_path(spark, tables_dir))
 
 
 def filter_raw_date_range(spark: SparkSession, tables_dir: str, from_date: str | None = "2024-07-01",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import PREVIEW_ROWS, REGISTER_ALL_SHEETS, REGISTER_SHEETS
 from ledgerspark.functions.text import strip_ws
 from ledgerspark.operators import register as R
+from ledgerspark.plans.ledger_pack import with_group_position
 from ledgerspark.plans.xml_upload import first_rows
 from ledgerspark.sinks.packs import PARALLEL_WRITES
 
@@ -102,7 +103,9 @@ def run_register_pack(requests: DataFrame, register: DataFrame, out_dir: str) ->
     Failed requests (no lines after filtering) are recorded in the manifest only.
     """
     spark = SparkSession.getActiveSession()
-    lines = request_lines(requests, register)
+    # Joined once; the manifest and all sheets read the written lines.
+    request_lines(requests, register).write.mode("overwrite").parquet(f"{out_dir}/_lines")
+    lines = spark.read.parquet(f"{out_dir}/_lines")
     m = manifest(requests, lines)
     m.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     m = spark.read.parquet(f"{out_dir}/_manifest")
@@ -111,7 +114,11 @@ def run_register_pack(requests: DataFrame, register: DataFrame, out_dir: str) ->
     def write_sheet(item: tuple[str, DataFrame]) -> None:
         name, df = item
         wanted = chosen.where(F.col("sheet") == name).select("request_id")
-        df.join(wanted, "request_id", "left_semi").hint("rebalance", "request_id").write.mode(
+        df = df.join(wanted, "request_id", "left_semi")
+        order = ["request_id"]
+        if "row_no" in df.columns:  # a register: numbered in date order within its request
+            df, order = with_group_position(df, ("request_id",), R.chronological_order()), ["request_id", "position"]
+        df.hint("rebalance", "request_id").sortWithinPartitions(*order).write.mode(
             "overwrite").partitionBy("request_id").parquet(f"{out_dir}/{name.lower().replace(' ', '_')}")
 
     # The six sheets are independent jobs; a few run at once.

@@ -22,17 +22,25 @@ STAGED_COLUMNS = ("file_id", "seq", "vch_id", "entry_no", "date", "voucher_type"
 def stage_lines(lines: DataFrame, staged_files: DataFrame, path: str) -> DataFrame:
     """Write raw lines under ``path`` partitioned by batch_id = file_id; return per-batch line counts.
 
-    ``staged_files`` lists every file being staged (file_id), so that a file
-    whose fragments were all malformed is reported with 0 lines.
+    ``staged_files`` lists every file being staged (file_id). One without lines
+    gets a single empty row, so that its batch is known and replaces whatever
+    was staged for it before; readers leave such rows out.
     """
-    spark = lines.sparkSession
-    out = lines.withColumn("batch_id", F.col("file_id"))
+    without = staged_files.select("file_id").distinct().join(lines.select("file_id").distinct(), "file_id", "left_anti")
+    out = lines.unionByName(without, allowMissingColumns=True).withColumn("batch_id", F.col("file_id"))
     (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
-    counts = spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("line_count"))
-    return (staged_files.select("file_id").distinct()
-            .join(counts.withColumnRenamed("batch_id", "file_id"), "file_id", "left")
-            .select("file_id", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")))
+    return staged_files.select("file_id").distinct().join(staged_counts(lines.sparkSession, path), "file_id")
+
+
+def staged_counts(spark: SparkSession, path: str) -> DataFrame:
+    """file_id and line_count of every staged batch, those without lines included."""
+    return spark.read.parquet(path).groupBy("file_id").agg(F.count("vch_id").alias("line_count"))
+
+
+def staged_table(spark: SparkSession, path: str) -> DataFrame:
+    """The staged lines of all batches."""
+    return spark.read.parquet(path).where("vch_id is not null")
 
 
 def read_staged(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
@@ -41,7 +49,7 @@ def read_staged(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         raise KeyError(f"batch {batch_id} is not staged")
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id)
+    return staged_table(spark, path).where(F.col("batch_id") == batch_id)
 
 
 def parse_bound(text: str | None):

@@ -19,9 +19,13 @@ from __future__ import annotations
 import csv
 import io
 import re
+import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +38,11 @@ _DECODED = ("path string, kind string, row_no long, header array<string>, cells
             "seq long, fragment string")
 
 
-def _csv_rows(content: bytes, encoding: str) -> list[list[str]]:
-    text = content.decode("utf-8-sig" if encoding.lower().replace("-", "") == "utf8" else encoding,
-                          errors="replace")
-    return [row for row in csv.reader(io.StringIO(text, newline=""))]
+def csv_rows(content: bytes, encoding: str = "utf-8", errors: str = "strict") -> list[list[str]]:
+    """Rows of a CSV file; lines that are empty or only white space are skipped."""
+    text = content.decode("utf-8-sig" if encoding.lower().replace("-", "") == "utf8" else encoding, errors=errors)
+    csv.field_size_limit(len(text) + 131_072)  # cells can be as long as the file
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row and not (len(row) == 1 and row[0].isspace())]
 
 
 def _decoder(encoding: str):
@@ -53,7 +58,7 @@ def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataF
             name = path.rsplit("/", 1)[-1].lower()
             data = bytes(content)
             if name.endswith(".csv") or name.endswith((".xlsx", ".xlsm")):
-                rows = _csv_rows(data, encoding) if name.endswith(".csv") else first_sheet_rows(data)
+                rows = csv_rows(data, encoding, "replace") if name.endswith(".csv") else first_sheet_rows(data)
                 if rows:
                     header = [h if h is not None else "" for h in rows[0]]
                     out.append((path, "header", 0, header, None, None, None))
@@ -100,4 +105,38 @@ def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None =
     return files, rows, vouchers
 
 
-__all__ = ["read_upload_folder"]
+
+_STORED_ROWS = 5_000  # rows handed on at once
+_CONTENT_SQL = "upload_id long, reason string, header array<string>, row_no long, cells array<string>"
+NOT_READABLE = "damaged or not readable"
+NO_HEADER = "no header"
+
+
+def _decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the header or the reason why there is none, then one per data row, of each file."""
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.int64(), pa.list_(pa.string()))
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                          names=["upload_id", "reason", "header", "row_no", "cells"])
+
+    for batch in batches:
+        for upload_id, name, content in zip(*batch.columns):
+            upload_id, data = upload_id.as_py(), content.as_py() or b""
+            try:
+                rows = csv_rows(data) if name.as_py().lower().endswith(".csv") else first_sheet_rows(data)
+                reason = None if rows and any(rows[0]) else NO_HEADER
+            except (ValueError, LookupError, AttributeError, StopIteration, TypeError, EOFError, OSError, NotImplementedError, RuntimeError,
+                    csv.Error, zipfile.BadZipFile, zlib.error, ET.ParseError):
+                rows, reason = [], NOT_READABLE
+            yield batch_of([(upload_id, reason, None if reason else [h or "" for h in rows[0]], 0, None)])
+            for i in range(1, 0 if reason else len(rows), _STORED_ROWS):
+                yield batch_of([(upload_id, None, None, n, [c or None for c in cells])
+                                for n, cells in enumerate(rows[i:i + _STORED_ROWS], start=i)])
+
+
+def decode_uploads(uploads: DataFrame) -> DataFrame:
+    """Tabular files kept whole (upload_id, file_name, content) as header and cell text.
+
+    ``reason`` says why a file could not be read; such a file has no rows.
+    """
+    return uploads.select(F.col("upload_id").cast("long"), "file_name", "content").mapInArrow(_decode_contents, _CONTENT_SQL)

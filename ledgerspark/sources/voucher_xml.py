@@ -1,8 +1,9 @@
 """Voucher XML fragments to raw lines.
 
 Each ``voucher_xml`` row holds one ``<VOUCHER>`` element as text. A fragment
-is cleaned of characters XML 1.0 forbids, parsed on the executors with
-Spark's XML reader, and flattened: one line per ``ALLLEDGERENTRIES.LIST``
+is cleaned of characters XML 1.0 forbids, parsed on the executors in Arrow
+batches by the standard library's XML parser (text patterns cannot tell
+entries within entries, comments or CDATA apart), and flattened: one line per ``ALLLEDGERENTRIES.LIST``
 found at any depth (in document order), then one per
 ``ALLINVENTORYENTRIES.LIST``, with the voucher header repeated. A voucher
 without entries gives one line with an empty marker. Fragments that are not
@@ -11,13 +12,17 @@ well-formed after cleaning give no lines and are reported for quarantine.
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import voucher_date_iso
 from ledgerspark.functions.numbers import PLAIN_NUMBER, plain_amount_or_null
 from ledgerspark.functions.text import strip_ws
-from ledgerspark.functions.xml import element_blocks, sanitize_xml
+from ledgerspark.functions.xml import sanitize_xml
 
 # Header tags of a voucher and the column each fills.
 HEADER_FIELDS = {
@@ -31,19 +36,45 @@ HEADER_FIELDS = {
 }
 LEDGER_ENTRY_TAG = "ALLLEDGERENTRIES.LIST"
 INVENTORY_ENTRY_TAG = "ALLINVENTORYENTRIES.LIST"
-_CORRUPT = "_corrupt_record"
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                "ignoreSurroundingSpaces": "false"}
-_HEADER_SCHEMA = ", ".join(f"`{t}` array<string>" for t in HEADER_FIELDS) + f", `{_CORRUPT}` string"
-_ENTRY_SCHEMA = f"LEDGERNAME array<string>, STOCKITEMNAME array<string>, AMOUNT array<string>, `{_CORRUPT}` string"
+_ENTRY = pa.struct([("ledger", pa.string()), ("stock_item", pa.string()), ("amount_raw", pa.string())])
+_PARSED = pa.schema([("vch_id", pa.int64()), ("file_id", pa.int64()), ("seq", pa.int64()), ("well_formed", pa.bool_()),
+                     *[(name, pa.string()) for name in HEADER_FIELDS.values()], ("entries", pa.list_(_ENTRY))])
+_PARSED_SQL = ("vch_id long, file_id long, seq long, well_formed boolean, "
+               + ", ".join(f"{name} string" for name in HEADER_FIELDS.values())
+               + ", entries array<struct<ledger:string,stock_item:string,amount_raw:string>>")
 
 RAW_LINE_COLUMNS = ("file_id", "seq", "vch_id", "entry_no", "date", "voucher_type", "voucher_no",
                     "party", "ledger", "stock_item", "amount", "dr_cr", "narration", "reference", "view")
 
 
-def _first_text(arr: Column) -> Column:
-    """Trimmed text of the first element of an array of child texts; '' when absent."""
-    return F.coalesce(strip_ws(F.get(arr, 0)), F.lit(""))
+def _text(element: ET.Element, tag: str) -> str:
+    """Text directly inside the first child ``tag``, up to its own first child; '' when absent."""
+    return element.findtext(tag) or ""
+
+
+def _parse_voucher(fragment: str | None) -> tuple | None:
+    """Header texts and entries of a voucher; None when it is not one well-formed VOUCHER element."""
+    try:
+        voucher = ET.fromstring((fragment or "").strip())
+    except ET.ParseError:
+        return None
+    if voucher.tag != "VOUCHER":
+        return None
+    found = [{"ledger": _text(e, "LEDGERNAME"), "stock_item": "", "amount_raw": _text(e, "AMOUNT")}
+             for e in voucher.iterfind(f".//{LEDGER_ENTRY_TAG}")]
+    found += [{"ledger": "", "stock_item": _text(e, "STOCKITEMNAME"), "amount_raw": _text(e, "AMOUNT")}
+              for e in voucher.iterfind(f".//{INVENTORY_ENTRY_TAG}")]
+    # A voucher without entries gives one placeholder entry.
+    return *(_text(voucher, tag) for tag in HEADER_FIELDS), found or [{"ledger": "", "stock_item": "", "amount_raw": None}]
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nothing = (None,) * len(HEADER_FIELDS) + ([],)
+    for batch in batches:
+        found = [_parse_voucher(x.as_py()) for x in batch.column(3)]
+        columns = zip(*[(v is not None, *(v or nothing)) for v in found]) if found else [[]] * (len(_PARSED) - 3)
+        arrays = [pa.array(c, f.type) for c, f in zip(columns, list(_PARSED)[3:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *arrays], schema=_PARSED)
 
 
 def sanitized(vouchers: DataFrame) -> DataFrame:
@@ -52,13 +83,8 @@ def sanitized(vouchers: DataFrame) -> DataFrame:
 
 
 def _parsed(vouchers: DataFrame) -> DataFrame:
-    clean = sanitize_xml(F.col("fragment"))
-    df = vouchers.select("vch_id", "file_id", "seq", clean.alias("clean"))
-    df = df.withColumn("doc", F.from_xml(F.col("clean"), _HEADER_SCHEMA, _XML_OPTIONS))
-    body = strip_ws(F.col("clean"))
-    rooted = body.rlike(r"^<VOUCHER(\s[^>]*)?>") & body.endswith("</VOUCHER>")
-    well_formed = F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull() & rooted
-    return df.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
+    clean = vouchers.select(*[F.col(c).cast("long") for c in ("vch_id", "file_id", "seq")], sanitize_xml(F.col("fragment")))
+    return clean.mapInArrow(_parse_batches, _PARSED_SQL)
 
 
 def parse(vouchers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,35 +101,20 @@ def parse(vouchers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return p, bad
 
 
+def _header_texts() -> list[Column]:
+    return [strip_ws(F.col(name)).alias(name) for name in HEADER_FIELDS.values()]
+
+
 def headers(parsed: DataFrame) -> DataFrame:
     """vch_id, file_id, seq and the trimmed header texts ('' when absent)."""
-    cols = [_first_text(F.col(f"doc.`{tag}`")).alias(name) for tag, name in HEADER_FIELDS.items()]
-    return parsed.select("vch_id", "file_id", "seq", *cols)
+    return parsed.select("vch_id", "file_id", "seq", *_header_texts())
 
 
 def _entry_rows(parsed: DataFrame, *carry: Column) -> DataFrame:
-    """Explode vouchers into entries in one pass, carrying ``carry`` columns along."""
-    ledger = F.transform(element_blocks(F.col("clean"), LEDGER_ENTRY_TAG),
-                         lambda e: F.struct(F.lit(0).alias("kind"), e.alias("xml")))
-    stock = F.transform(element_blocks(F.col("clean"), INVENTORY_ENTRY_TAG),
-                        lambda e: F.struct(F.lit(1).alias("kind"), e.alias("xml")))
-    found = F.concat(ledger, stock)
-    # A voucher without entries gives one placeholder entry; a malformed one gives none.
-    none = F.array(F.struct(F.lit(2).alias("kind"), F.lit(None).cast("string").alias("xml")))
-    entries_or_none = F.when(F.size(found) == 0, none).otherwise(found)
-    nothing = F.array().cast("array<struct<kind:int,xml:string>>")
-    ex = parsed.select("vch_id", *carry, F.posexplode(
-        F.when(F.col("well_formed"), entries_or_none).otherwise(nothing)).alias("entry_no", "entry"))
-    ex = ex.withColumn("e", F.from_xml(F.col("entry.xml"), _ENTRY_SCHEMA, _XML_OPTIONS))
-    kind = F.col("entry.kind")
-    has = kind != 2
-    return ex.select(
-        "*",
-        F.coalesce(F.col("entry_no"), F.lit(0)).cast("int").alias("entry_pos"),
-        F.when(has & (kind == 0), _first_text(F.col("e.LEDGERNAME"))).otherwise(F.lit("")).alias("ledger"),
-        F.when(has & (kind == 1), _first_text(F.col("e.STOCKITEMNAME"))).otherwise(F.lit("")).alias("stock_item"),
-        F.when(has, _first_text(F.col("e.AMOUNT"))).alias("amount_raw"),
-    ).drop("entry_no", "entry", "e").withColumnRenamed("entry_pos", "entry_no")
+    """Explode vouchers into entries, carrying ``carry`` columns along; malformed ones have none."""
+    rows = parsed.select("vch_id", *carry, F.posexplode("entries").alias("entry_no", "entry"))
+    texts = [strip_ws(F.col(f"entry.{c}")).alias(c) for c in ("ledger", "stock_item", "amount_raw")]
+    return rows.select("*", *texts).drop("entry")
 
 
 def entries(parsed: DataFrame) -> DataFrame:
@@ -131,8 +142,7 @@ def raw_lines(parsed: DataFrame) -> DataFrame:
 
     Header fields and entries come from one pass over each voucher, without a join.
     """
-    header_cols = [_first_text(F.col(f"doc.`{tag}`")).alias(name) for tag, name in HEADER_FIELDS.items()]
-    lines = _entry_rows(parsed, F.col("file_id"), F.col("seq"), *header_cols)
+    lines = _entry_rows(parsed, F.col("file_id"), F.col("seq"), *_header_texts())
     amount, marker = split_sign(F.col("amount_raw"))
     return lines.select(
         "file_id", "seq", "vch_id", "entry_no",

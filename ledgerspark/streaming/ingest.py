@@ -38,16 +38,21 @@ ENVELOPE_TYPES = (("kind", "string"), ("id", "long"), ("file_id", "long"), ("bat
 FILES_SCHEMA = ("file_id long, batch_id string, file_name string, file_kind string, company string, "
                 "header array<string>, uploaded_at timestamp, size_bytes long")
 ROWS_SCHEMA = "row_id long, file_id long, row_no long, cells array<string>"
+LEDGER_SCHEMA = ("file_id long, row_no long, entry_no int, date date, voucher_type string, voucher_no string, ledger string, "
+                 "party string, narration string, debit decimal(18,2), credit decimal(18,2), amount decimal(18,2), source_file string")
 VOUCHERS_SCHEMA = "vch_id long, file_id long, seq long, fragment string"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of one table: ``<folder>/<name>*.parquet`` files or a
-    ``<folder>/<name>/`` directory of part files."""
+    """A stream of the Parquet files of one table.
+
+    ``<folder>/<name>.parquet`` is a file or a folder of part files; further
+    ``<folder>/<name>*.parquet`` files or folders that arrive belong to it too.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def envelopes(files: DataFrame | None, rows: DataFrame | None, vouchers: DataFrame | None) -> DataFrame:
@@ -162,7 +167,7 @@ def start(stream: DataFrame, out: str, checkpoint: str, work: EpochWork, availab
 def ingested_ledger(spark: SparkSession, out: str) -> DataFrame:
     """The ledger lines appended so far (no position column)."""
     if not _exists(spark, f"{out}/lines"):
-        return spark.createDataFrame([], "file_id long").select("file_id")
+        return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.parquet(f"{out}/lines").select(*LEDGER_COLUMNS)
 
 

@@ -74,4 +74,4 @@ def test_sanitize_xml(spark):
     texts = ["<A>&#4; Lot &#65;</A>", "<A>&#x1F;x&#x1f600;&#1F;&#xD7FF;&#9;</A>", "<A>a\u0007b\U0001F600c</A>",
              "<A>plain &amp; text</A>"]
     assert one_column(spark, texts, sanitize_xml) == [
-        "<A> Lot &#65;</A>", "<A>x&#xD7FF;&#9;</A>", "<A>abc</A>", "<A>plain &amp; text</A>"]
+        "<A> Lot &#65;</A>", "<A>x&#x1f600;&#xD7FF;&#9;</A>", "<A>abc</A>", "<A>plain &amp; text</A>"]

@@ -9,6 +9,7 @@ from ledgerspark.operators.standardize import build_ledger
 from ledgerspark.plans import register_pack as P
 from ledgerspark.operators import register as R
 from ledgerspark.sources.tables import ExportTables
+from ledgerspark.sources.voucher_xml import parse, raw_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow")
 
@@ -41,8 +42,10 @@ def test_duplicates_use_aggregation_not_windows(lines):
     assert "HashAggregate" in plan and "Window [" not in plan
 
 
-def test_ledger_build_has_no_python(spark, data_dir):
-    plan = executed_plan(build_ledger(ExportTables(spark, os.path.join(data_dir, "sf0.001"))).lines)
+def test_ledger_build_from_parsed_vouchers_has_no_python(spark, data_dir):
+    tables = ExportTables(spark, os.path.join(data_dir, "sf0.001"))
+    staged = spark.createDataFrame([], raw_lines(parse(tables.vouchers)[0]).schema)
+    plan = executed_plan(build_ledger(tables, staged).lines)
     assert not any(node in plan for node in PYTHON_NODES)
 
 
