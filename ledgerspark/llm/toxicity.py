@@ -23,7 +23,8 @@ from ledgerspark.llm.common import table
 
 SAMPLE_ROWS = 10_000  # labelled documents the lexicon and the weights are learned from, at most
 STEM_LENGTHS = range(4, 8)
-LEAST_DOCUMENTS = 2  # toxic documents an entry must occur in
+STRONG_RATIO = 20  # toxic uses of an entry to others, from which one use says much
+WEAK_RATIO = 4  # and from which many uses do
 LEAST_EVIDENCE = 6  # words of toxic documents an entry must match; chance alone seldom puts so many in toxic ones only
 COMMON_SHARE = 0.02  # of the toxic documents: a term as frequent as this is an entry in any case
 MOST_ENTRIES = 500
@@ -31,13 +32,14 @@ MOST_CANDIDATES = 20_000
 CONTEXT_WORDS = 25
 THRESHOLD = 0.3
 CACHED_WORDS = 500_000
+PRIOR = (2.0, 1.0, 0.5, 0.2, 0.5)  # weights of the features before anything is learned: quoted words say least
 
 WORD = re.compile(r"[^\W\d_]+")
 QUOTED = re.compile("\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
 
 
 class Lexicon:
-    """A trie of entries; ``stem*`` stands for all words that begin with the stem."""
+    """A trie of entries; ``stem*`` stands for all longer words that begin with the stem."""
 
     def __init__(self, entries: list[str]):
         self.root: dict = {}
@@ -65,7 +67,8 @@ class Lexicon:
                 if key in ("stem", "word"):
                     allowed = int(child >= 5)
                     low = depth - 1 if depth else 0
-                    reached = min(row) if key == "stem" else row[len(word) - low] if 0 <= len(word) - low < len(row) else 2
+                    inner = row[:max(len(word) - low, 0)]  # what a stem leaves of the word is never empty
+                    reached = min(inner, default=2) if key == "stem" else row[len(word) - low] if 0 <= len(word) - low < len(row) else 2
                     if reached <= allowed and (best is None or reached < best):
                         best = reached
                 else:
@@ -88,26 +91,29 @@ def step(word: str, row: tuple[int, ...], depth: int, char: str) -> tuple[int, .
 
 
 class Matches(dict):
-    """The distance of each word to the lexicon, worked out once."""
+    """What each word is, worked out once: 0 a strong entry, 1 a misspelled one, 2 a weak entry, None no entry."""
 
-    def __init__(self, lexicon: Lexicon):
+    def __init__(self, strong: list[str], weak: list[str] = ()):
         super().__init__()
-        self.lexicon = lexicon
+        self.strong, self.weak = Lexicon(strong), Lexicon(weak)
 
     def __missing__(self, word: str) -> int | None:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = found = self.lexicon.distance(word)
+        found = self.strong.distance(word)
+        if found is None and self.weak.distance(word) == 0:
+            found = 2
+        self[word] = found
         return found
 
 
 def features(text: str | None, matches: Matches) -> list[float]:
-    """Direct hits, misspelled ones, quoted ones, and the most direct hits in any CONTEXT_WORDS words; all on a log scale."""
+    """Strong hits, misspelled ones, weak ones, quoted ones, and the most unquoted hits in any CONTEXT_WORDS words; on a log scale."""
     lowered = (text or "").lower()
     words = WORD.findall(lowered)
     found = [i for i, d in enumerate(map(matches.__getitem__, words)) if d is not None]
     if not found:
-        return [0.0] * 4
+        return [0.0] * len(PRIOR)
     quoted = set()
     if spans := [m.span() for m in QUOTED.finditer(lowered)]:
         starts = [m.start() for m in WORD.finditer(lowered)]
@@ -117,9 +123,9 @@ def features(text: str | None, matches: Matches) -> list[float]:
             if span < len(spans) and spans[span][0] <= starts[i]:
                 quoted.add(i)
     direct = [i for i in found if i not in quoted]
-    exact = sum(matches[words[i]] == 0 for i in direct)
+    kinds = Counter(matches[words[i]] for i in direct)
     most = max((int(np.searchsorted(direct, i + CONTEXT_WORDS)) - n for n, i in enumerate(direct)), default=0)
-    return np.log1p([exact, len(direct) - exact, len(quoted), most]).tolist()
+    return np.log1p([kinds[0], kinds[1], kinds[2], len(quoted), most]).tolist()
 
 
 @dataclass
@@ -127,7 +133,8 @@ class ToxicityModel:
     """A lexicon and the weights of its context features."""
 
     entries: list[str] = field(default_factory=list)
-    weights: tuple[float, ...] = (2.0, 1.0, 0.5, 1.0)  # used as prior: quoted words say least
+    weak: list[str] = field(default_factory=list)
+    weights: tuple[float, ...] = PRIOR
     bias: float = -2.0
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -135,18 +142,19 @@ class ToxicityModel:
         model = self
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matches = Matches(Lexicon(model.entries))
+            matches = Matches(model.entries, model.weak)
             for batch in batches:
-                x = np.array([features(t.as_py(), matches) for t in batch.column(1)]).reshape(-1, 4)
+                x = np.array([features(t.as_py(), matches) for t in batch.column(1)]).reshape(-1, len(PRIOR))
                 score = 1 / (1 + np.exp(-(x @ np.array(model.weights) + model.bias)))
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["doc_id", "score"])
 
         return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
 
 
-def terms_of(text: str | None) -> set[str]:
+def terms_of(text: str | None) -> Counter:
+    """Words and stems of a text, with the number of different words that each stands for."""
     words = set(WORD.findall((text or "").lower()))
-    return words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) >= n}
+    return Counter(t for w in words for t in (w, *(w[:n] + "*" for n in STEM_LENGTHS if len(w) > n)))
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -176,13 +184,14 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     candidates = (sample.mapInArrow(counted, "term string, toxic long, clean long").groupBy("term")
                   .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                  .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= 20 * F.col("clean")))
+                  .where((F.col("toxic") >= LEAST_EVIDENCE) & (F.col("toxic") >= WEAK_RATIO * F.col("clean")))
                   .orderBy(F.desc("toxic"), "term").limit(MOST_CANDIDATES).collect())
+    strong = {r["term"] for r in candidates if r["toxic"] >= STRONG_RATIO * r["clean"]}
     entries = _covering({r["term"] for r in candidates}, sample)
-    prior = ToxicityModel(entries)
+    prior = ToxicityModel([e for e in entries if e in strong], [e for e in entries if e not in strong])
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = Matches(Lexicon(entries))
+        matches = Matches(prior.entries, prior.weak)
         for batch in batches:
             x = [features(t, matches) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(x, pa.list_(pa.float64()))], names=["toxic", "x"])
@@ -200,8 +209,7 @@ def _covering(candidates: set[str], sample: DataFrame) -> list[str]:
         for batch in batches:
             own = []
             for text in batch.column(1).to_pylist():
-                words = set(WORD.findall((text or "").lower()))
-                found = Counter(t for w in words for t in (w, *(w[:n] + "*" for n in STEM_LENGTHS if len(w) >= n)) if t in candidates)
+                found = {t: n for t, n in terms_of(text).items() if t in candidates}
                 own.append(list(found.items()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own, pa.list_(pa.struct([("term", pa.string()), ("words", pa.int32())])))], names=["found"])
@@ -237,12 +245,12 @@ def _fitted(prior: ToxicityModel, x: np.ndarray, y: np.ndarray) -> ToxicityModel
     """Logistic regression by Newton's method, held near the prior weights where the sample says little."""
     x = np.column_stack([x, np.ones(len(x))])
     start = np.array([*prior.weights, prior.bias])
-    weights, pull = start.copy(), np.diag([1.0] * 4 + [0.01])
+    weights, pull = start.copy(), np.diag([1.0] * len(PRIOR) + [0.01])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + pull @ (weights - start)
         weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, slope)
-    return ToxicityModel(prior.entries, tuple(weights[:4].tolist()), float(weights[4]))
+    return ToxicityModel(prior.entries, prior.weak, tuple(weights[:-1].tolist()), float(weights[-1]))
 
 
 def is_held_out(doc_id: Column) -> Column:

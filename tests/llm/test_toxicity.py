@@ -26,7 +26,7 @@ def test_automaton_finds_what_edit_distance_finds():
         distances = []
         for entry in entries:
             row = edits(entry.rstrip("*"), word)
-            d = min(row) if entry.endswith("*") else row[-1]
+            d = min(row[:-1]) if entry.endswith("*") else row[-1]
             if d <= (len(entry.rstrip("*")) >= 5):
                 distances.append(d)
         assert lexicon.distance(word) == min(distances, default=None), word
@@ -35,12 +35,13 @@ def test_automaton_finds_what_edit_distance_finds():
 
 
 def test_quoted_words_count_apart():
-    matches = Matches(Lexicon(["idiot"]))
+    matches = Matches(["idiot"], ["odd*"])
     direct, quoted = features("You idiot and idoit", matches), features('They wrote "you idiot" there', matches)
-    assert direct[0] > 0 and direct[1] == 0 and direct[2] == 0  # two swapped letters are two edits
-    assert quoted[0] == 0 and quoted[2] > 0
+    assert direct[0] > 0 and direct[1] == direct[2] == direct[3] == 0  # two swapped letters are two edits
+    assert quoted[0] == 0 and quoted[3] > 0
+    assert features("an oddity", matches)[2] > 0 == features("odd", matches)[2]
     assert features("such an idiott", matches)[1] > 0
-    assert features(None, matches) == features("", matches) == [0.0] * 4
+    assert features(None, matches) == features("", matches) == [0.0] * 5
 
 
 @pytest.fixture(scope="module")
