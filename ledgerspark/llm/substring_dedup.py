@@ -125,7 +125,12 @@ MEMBERS_SQL = "segment binary, doc_id long, start int, windows int, route long,
 
 
 def _with_content(docs: DataFrame, window: int) -> DataFrame:
-    """Each segment of ``docs`` (doc_id, text, segments) by digest, with its words once per task."""
+    """Each segment of ``docs`` (doc_id, text, segments) by digest.
+
+    ``docs`` is sorted by doc_id, so the first row that a task returns for a
+    segment is the earliest it has; only that row carries the words, as 32-bit
+    hashes.
+    """
     names = [c.split()[0] for c in MEMBERS_SQL.split(", ")]
     kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
 
@@ -134,7 +139,7 @@ def _with_content(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(*batch.columns):
-                doc_id, words = doc_id.as_py(), hashed(words_of(text.as_py()), hashes)
+                doc_id, words = doc_id.as_py(), hashed(words_of(text.as_py()), hashes).astype(np.uint32)
                 parts = []
                 for s in found.as_py():
                     if s["hot"]:  # one window each, at home in the shard of its own digest
@@ -161,11 +166,15 @@ FIRSTS_SQL = "segment binary, docs array<long>, starts array<int>"
 def _first_places(segments: DataFrame, window: int) -> DataFrame:
     """For every segment (segment, doc_id, start, words) of a shard, where each of its windows stands first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
-        if not rows:
+        earliest: dict[bytes, tuple] = {}
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] not in earliest or row[1:3] < earliest[row[0]][1:3]:
+                    earliest[row[0]] = row
+        if not earliest:
             return
-        rows.sort(key=lambda r: (r[1], r[2]))  # the order of the shard's text is that of the documents
-        contents = [np.frombuffer(r[3], np.uint64) for r in rows]
+        rows = sorted(earliest.values(), key=lambda r: (r[1], r[2]))  # the order of the shard's text is that of the documents
+        contents = [np.frombuffer(r[3], np.uint32) for r in rows]
         lengths = np.array([len(c) for c in contents])
         symbols = np.unique(np.concatenate(contents), return_inverse=True)[1] + 1
         text = np.zeros(len(symbols) + len(rows), np.int64)
@@ -193,13 +202,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     anchored = stored(_anchored(docs, window), "anchors")
     shared = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > HOT_ANCHOR).alias("hot"))
-    found = anchored.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "hot")).alias("segments"))
-    members = stored(_with_content(docs.join(found, "doc_id"), window), "segments")
-    first = F.min(F.struct("doc_id", "start"))
-    distinct = members.groupBy("segment").agg(first.alias("first"), F.max("words").alias("words"), F.max("route").alias("route"))
-    words = members.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shards = max(words // 8 // SHARD_WORDS + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    places = _first_places(distinct.repartition(int(shards), "route").select("segment", "first.doc_id", "first.start", "words"), window)
+    found = anchored.join(shared, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "anchor", "windows", "hot"))).alias("segments"))
+    members = stored(_with_content(docs.join(found, "doc_id").sortWithinPartitions("doc_id"), window), "segments")
+    contents = members.where("words is not null")
+    words = (contents.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 4
+    shards = max(words // SHARD_WORDS + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    places = _first_places(contents.repartition(int(shards), "route").select("segment", "doc_id", "start", "words"), window)
     later = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: (F.get("docs", i) < F.col("doc_id")) | (
         (F.get("docs", i) == F.col("doc_id")) & (F.get("starts", i) < F.col("start") + i)))
     repeated = members.select("segment", "doc_id", "start", "windows").join(places, "segment").select(
