@@ -97,13 +97,13 @@ class FMIndex:
             at = np.where(symbol >> bit & 1, zeros + ones, at - ones)
         return at
 
-    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of suffixes that begin with text[start:start + length], for every start."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.size)
+    def bound(self, text: np.ndarray, starts: np.ndarray, length: int, at: int) -> np.ndarray:
+        """Searched backwards from ``at``: 0 gives the first suffix that begins with text[start:start + length], the size the one after the last."""
+        at = np.full(len(starts), at)
         for i in range(length - 1, -1, -1):
             symbol = text[starts + i]
-            low, high = self.mapped(symbol, low) + self.shift[symbol], self.mapped(symbol, high) + self.shift[symbol]
-        return low, high
+            at = self.mapped(symbol, at) + self.shift[symbol]
+        return at
 
 
 def _anchored(docs: DataFrame, window: int) -> DataFrame:
@@ -183,7 +183,7 @@ def _first_places(segments: DataFrame, window: int) -> DataFrame:
         ends = np.cumsum(windows)
         inside = np.arange(ends[-1]) - np.repeat(ends - windows, windows)
         begins = np.cumsum(lengths + 1) - lengths - 1
-        low, _ = FMIndex(text, window).search(text, np.repeat(begins, windows) + inside, window)
+        low = FMIndex(text, window).bound(text, np.repeat(begins, windows) + inside, window, 0)  # equal windows begin at one suffix
         _, first, group = np.unique(low, return_index=True, return_inverse=True)
         docs = np.repeat(np.array([r[1] for r in rows]), windows)[first][group]
         starts = (np.repeat(np.array([r[2] for r in rows]), windows) + inside)[first][group]
