@@ -16,7 +16,7 @@ from ledgerspark.functions.dates import date_month_first
 from ledgerspark.functions.text import any_column_contains, contains_any
 from ledgerspark.jobs import xml
 from ledgerspark.operators import audit, checks, reviews, summaries
-from ledgerspark.operators.conform import conform_ledger
+from ledgerspark.operators.conform import conform_ledger, with_party_headers
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, build_ledger,
                                                chronological_order, coerce_amounts, derive_amount_per_row,
@@ -35,18 +35,29 @@ LEDGER_INPUTS = ("export_files", "export_rows", "voucher_xml")
 
 
 def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger table in chronological order, with position, row_id, batch_id and has_party.
+    """The ledger table, unsorted, with row_id, batch_id and has_party.
 
-    Built once per input snapshot and written to the shared folder in position
-    order (so its files are clustered by date); reports read it back.
+    Built once per input snapshot and written to the shared folder; sums,
+    flags and filters read it back.
     """
     def build() -> DataFrame:
-        staged = xml.staged_lines(spark, tables_dir)
-        return with_position(build_ledger(ExportTables(spark, tables_dir), staged).lines, chronological_order())
+        return build_ledger(ExportTables(spark, tables_dir), xml.staged_lines(spark, tables_dir)).lines
 
     return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS, build)
 
 
+def ordered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`ledger_lines` in chronological order with their position, for the registers.
+
+    Sorted once per input snapshot and written in that order, so its files are
+    clustered by date.
+    """
+    def build() -> DataFrame:
+        return with_position(ledger_lines(spark, tables_dir), chronological_order())
+
+    return materialized(spark, tables_dir, "ledger-in-order", LEDGER_INPUTS, build)
+
+
 # ------------------------------------------------------------ ingestion steps
 
 def scan_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +120,7 @@ def standardize_transactions(spark: SparkSession, tables_dir: str, out_dir: str
     voucher fragments (``quarantined_vouchers``) beside it.
     """
     out = out_dir or new_work_dir(spark, "ledger-table")
-    ledger_lines(spark, tables_dir).select(*REGISTER_COLUMNS).write.mode("overwrite").parquet(f"{out}/ledger_table")
+    ordered_lines(spark, tables_dir).select(*REGISTER_COLUMNS).write.mode("overwrite").parquet(f"{out}/ledger_table")
     rejected_files(ExportTables(spark, tables_dir).files).write.mode("overwrite").parquet(f"{out}/rejected_files")
     xml.quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
     return spark.read.parquet(f"{out}/ledger_table")
@@ -117,7 +128,7 @@ def standardize_transactions(spark: SparkSession, tables_dir: str, out_dir: str
 
 def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions of the ledger lines by date, then voucher number as text, nulls last."""
-    return ledger_lines(spark, tables_dir).select("position", *LINE_KEY, "date", "voucher_no")
+    return ordered_lines(spark, tables_dir).select("position", *LINE_KEY, "date", "voucher_no")
 
 
 # ------------------------------------------------------------------ registers
@@ -145,16 +156,16 @@ def purchase_keyword_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def voucher_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ledger line with the ten canonical columns and its chronological position."""
-    return ledger_lines(spark, tables_dir).select(*REGISTER_COLUMNS)
+    return ordered_lines(spark, tables_dir).select(*REGISTER_COLUMNS)
 
 
 def purchase_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = ledger_lines(spark, tables_dir)
+    lines = ordered_lines(spark, tables_dir)
     return _register(filter_keywords(lines, PURCHASE_KEYWORDS, ("voucher_type", "ledger", "narration")))
 
 
 def sales_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = ledger_lines(spark, tables_dir)
+    lines = ordered_lines(spark, tables_dir)
     return _register(filter_keywords(lines, SALES_KEYWORDS, ("voucher_type", "ledger", "narration")))
 
 
@@ -165,7 +176,7 @@ def journal_expense_lines(lines: DataFrame) -> DataFrame:
 
 
 def journal_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _register(journal_expense_lines(ledger_lines(spark, tables_dir)))
+    return _register(journal_expense_lines(ordered_lines(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- summaries
@@ -175,7 +186,7 @@ def ledger_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def party_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.party_summary(ledger_lines(spark, tables_dir))
+    return summaries.party_summary(with_party_headers(ledger_lines(spark, tables_dir), ExportTables(spark, tables_dir).files))
 
 
 def expense_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +198,7 @@ def gst_summary_net(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.dashboard(ledger_lines(spark, tables_dir))
+    return summaries.dashboard(with_party_headers(ledger_lines(spark, tables_dir), ExportTables(spark, tables_dir).files))
 
 
 def summary_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,16 +257,17 @@ def ledger_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Whole ledger-profile job: write the ledger table, refused files, quarantined
     fragments and the thirteen reports; return the pack manifest."""
     out = out_dir or new_work_dir(spark, "ledger-pack")
-    ledger_lines(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/ledger_table")
-    rejected_files(ExportTables(spark, tables_dir).files).write.mode("overwrite").parquet(f"{out}/rejected_files")
+    files = ExportTables(spark, tables_dir).files
+    ordered_lines(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/ledger_table")
+    rejected_files(files).write.mode("overwrite").parquet(f"{out}/rejected_files")
     xml.quarantined_vouchers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/quarantined_vouchers")
     lines = spark.read.parquet(f"{out}/ledger_table")
-    return run_ledger_pack(lines, f"{out}/reports")
+    return run_ledger_pack(with_party_headers(lines, files), f"{out}/reports")
 
 
 def write_report_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the thirteen ledger reports, given in reverse order, as a pack in configured order."""
-    lines = ledger_lines(spark, tables_dir)
+    lines = with_party_headers(ordered_lines(spark, tables_dir), ExportTables(spark, tables_dir).files)
     reports = list(reversed(ledger_reports(lines)))
     return write_pack(reports, LEDGER_PACK_ORDER, out_dir or new_work_dir(spark, "report-pack"))
 
@@ -263,7 +275,8 @@ def write_report_pack(spark: SparkSession, tables_dir: str, out_dir: str | None
 def batch_ledger_packs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ledger pack of every upload batch, each batch on its own accepted files."""
     files = ExportTables(spark, tables_dir).files
-    return run_batch_packs(ledger_lines(spark, tables_dir), files, out_dir or new_work_dir(spark, "batch-packs"))
+    lines = with_party_headers(ordered_lines(spark, tables_dir), files, ["batch_id"])
+    return run_batch_packs(lines, files, out_dir or new_work_dir(spark, "batch-packs"))
 
 
 def ledger_table_by_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ every row only picks cells by position.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import (LEDGER_HEADER_ALIASES, LEDGER_TEXT_COLUMNS,
                                 REGISTER_HEADER_ALIASES, REGISTER_TEXT_COLUMNS)
 from ledgerspark.functions.text import collapse_ws, null_if_missing, strip_ws
-from ledgerspark.sources.exports import tabular_rows
+from ledgerspark.sources.exports import accepted_files, tabular_rows
 
 
 def ledger_header_key(h: Column) -> Column:
@@ -67,6 +67,21 @@ def conform_ledger(files: DataFrame, rows: DataFrame) -> DataFrame:
                      layout, LEDGER_TEXT_COLUMNS)
 
 
+def with_party_headers(lines: DataFrame, files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``lines`` with ``has_party`` also true where an accepted file without rows has a party column.
+
+    With ``by`` (for example ``batch_id``) only files of the line's own group count.
+    """
+    tabular = accepted_files(files, "tabular")
+    layout = file_layout(tabular, LEDGER_HEADER_ALIASES, ("party",), ledger_header_key).where("_at_party > 0")
+    named = tabular.join(layout, "file_id", "left_semi")
+    if not by:
+        return lines if named.isEmpty() else lines.withColumn("has_party", F.lit(True))
+    groups = named.select(*by).distinct().withColumn("_named", F.lit(True))
+    known = F.coalesce(F.col("_named"), F.col("has_party"))
+    return lines.join(groups, list(by), "left").withColumn("has_party", known).drop("_named")
+
+
 def conform_register_tabular(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Register layout (thirteen text columns) of every distinct tabular row."""
     t = tabular_rows(files, rows).withColumnRenamed("file_name", "source_file")

@@ -3,14 +3,16 @@
 The rows are range-partitioned and sorted by the order keys and checkpointed
 to the shared folder, so partition i holds the i-th key range in order. Row
 counts per partition (one small row per partition) give each partition's
-offset; a row's position is its partition offset plus its index inside the
-partition, read from ``monotonically_increasing_id``.
+offset, a small table joined on the partition's number; a row's position is
+that offset plus its index inside the partition, read from
+``monotonically_increasing_id``.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
-    counts = dict(
-        (r["pid"], r["n"]) for r in
-        ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect())
-    # Partitions without rows are absent from the counts and need no offset of their own.
-    sizes = [counts.get(i, 0) for i in range(max(counts) + 1)] if counts else [0]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    offset_of = F.array(*[F.lit(o).cast("long") for o in offsets])
+    counts = sorted(ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets = df.sparkSession.createDataFrame(pa.table({
+        "_partition": pa.array([r["pid"] for r in counts], pa.int32()),
+        "_offset": pa.array(list(accumulate((r["n"] for r in counts), initial=0))[:-1], pa.int64())}))
     local_index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _INDEX_BITS)
-    position = F.element_at(offset_of, pid + 1) + local_index + 1
-    return ordered.select(position.alias(name), *ordered.columns)
+    placed = ordered.select(pid.alias("_partition"), local_index.alias("_index"), *ordered.columns)
+    position = F.col("_offset") + F.col("_index") + 1
+    return placed.join(offsets, "_partition").select(position.alias(name), *ordered.columns)

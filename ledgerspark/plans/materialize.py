@@ -15,6 +15,7 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.session import shared_dir
 from ledgerspark.sources.tables import table_path
@@ -25,21 +26,19 @@ _GUARD = threading.Lock()
 
 
 def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the paths, sizes and modification times of the named input tables."""
-    jvm = spark.sparkContext._jvm
+    """A digest of the paths, sizes and modification times of the named input tables' files.
+
+    Spark lists the files (in parallel where there are many) and digests the
+    listing; their content is not read.
+    """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{name}:missing")
-            continue
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name)) for name in names]
+    found = [path.toString() for path in paths if path.getFileSystem(conf).exists(path)]
+    listing = None
+    if found:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
+        listing = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr((found, listing)).encode()).hexdigest()[:16]
 
 
 def written_once(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[str, ...],
