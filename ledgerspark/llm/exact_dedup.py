@@ -60,6 +60,9 @@ def read_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = value.as_py() or ""
             content = text.encode("utf-8", "replace").translate(None, WHITE_SPACE)
+            if doc_id is None:
+                yield from out.add((None, hashlib.sha256(content).hexdigest(), None, None, None, None, None))
+                continue
             own = entries.get(content)
             if own is None:
                 own = entries[content] = [next_entry, -1, 0, 0]
@@ -108,14 +111,15 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     Texts are equal when they are identical without spaces, tabs and line
     breaks; null counts as empty. Of equal texts the one with the most
     characters stays, then that with the smallest doc_id. Rows that repeat the
-    doc_id that stays all count as kept. Columns other than doc_id and text
-    are ignored; an empty table gives no rows.
+    doc_id that stays all count as kept. Rows without a doc_id belong to no
+    group: each stays, with a size of 1 and no keep_id. Columns other than
+    doc_id and text are ignored; an empty table gives no rows.
 
     However many copies a text has, each task hands on one entry for it, so no
     bucket grows with the number of copies.
     """
     read = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read_once, READ_SQL), "texts")
-    entries = read.where("doc_id is null").select("entry", "content", "chars", "best", "copies")
+    entries = read.where("content is not null").select("entry", "content", "chars", "best", "copies")
     groups, level = None, 0
     while True:
         size = entries.agg(F.sum(F.octet_length("content"))).first()[0]
@@ -127,11 +131,12 @@ def deduplicate(docs: DataFrame) -> DataFrame:
         done = compared.where("keep_id is not null").select("entry", "keep_id", "group_size")
         groups = done if groups is None else groups.unionByName(done)
         entries, level = compared.where("keep_id is null").select("entry", "content", "chars", "best", "copies"), level + 1
-    members = read.where("doc_id is not null").select("doc_id", "sha256", "entry")
+    members = read.where("content is null").select("doc_id", "sha256", "entry")
     if groups is None:
         groups = members.select("entry", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return members.join(groups, "entry").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.col("sha256").alias("text_sha256"))
+    return members.join(groups, "entry", "left").select(
+        "doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_lin
     space alone don't count and don't interrupt a run. A text that loses
     nothing stays as it is; one that loses all its lines goes with its row.
     Null and blank texts stay. Column n_chars, if there is one, is updated;
-    all others stay. Rows that repeat a doc_id lose the same lines.
+    all others stay. Rows that repeat a doc_id lose the same lines. Rows
+    without one lose nothing, and what they hold counts as standing first.
     """
     removed = repeated_lines(docs, run_lines, long_line_words).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("_removed"))
     lines, gone = lines_of(F.col("text").cast("string")), F.col("_removed")

@@ -124,8 +124,9 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: float = SIMILAR
     Jaccard similarity with its own, equal ones included. ``class_id`` is the
     smallest doc_id of the documents it is linked to, directly or through
     others, or its own. Texts without words are linked to none. Repeated rows
-    count as copies of each other. Columns other than doc_id and text are
-    ignored; an empty table gives no rows.
+    count as copies of each other. A text that no row with a doc_id has is
+    linked to its copies only. Columns other than doc_id and text are ignored;
+    an empty table gives no rows.
 
     Texts with equal n-grams are compared once, whatever their number. Groups
     of more than BLOCK different texts are compared in blocks, each pair of

@@ -155,8 +155,9 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 4096,
     null or empty text gives that id alone. A document is cut only where it
     fills up a sequence; each id lies in exactly one piece. All sequences hold
     ``length`` tokens, but for the last few of a run, whose lengths are powers
-    of two. Repeated rows are packed as often as they occur; an empty input
-    gives no pieces; other columns are ignored.
+    of two. Repeated rows are packed as often as they occur, and rows without a
+    doc_id like any other; an empty input gives no pieces; other columns are
+    ignored.
 
     Returns doc_id, start (the document's ids before the piece), length,
     doc_tokens, sequence_id, offset (in the sequence) and ids (little-endian

@@ -16,7 +16,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -30,6 +30,7 @@ from ledgerspark.session import new_work_dir
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
+CHUNK_BYTES = 16 << 10  # given to the decompressor at once
 RANGE_BYTES = 16 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -47,10 +48,10 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record as a gzip member; a revisit has the header of the response but no payload."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
             f"WARC-Date: {date}", "Content-Type: application/http;msgtype=response", f"WARC-Payload-Digest: sha1:{digest(payload)}"]
     if url is not None:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
@@ -70,7 +71,7 @@ def parsed(data: bytes) -> tuple:
     block = rest[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(re.search(rb"(?im)^content-length: *(\d+)", http)[1])
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    number = lambda name: int(n) if (n := fields.get(name, "").strip("<>").rpartition(":")[2]) else None
     kind, said = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and (len(payload) != size or digest(payload) != said):
         raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
@@ -83,7 +84,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes,
     that with the smallest page_id is written as response, the others as
-    revisits of it; rows that repeat the smallest page_id are responses too.
+    revisits of it; rows that repeat the smallest page_id are responses too,
+    and so are rows without a page_id unless another has their payload.
     A null html is an empty payload, a null url is left out. Every attempt of
     a task writes a file of its own, and only the files returned count, so
     a lost executor leaves no half-written archive behind in the result.
@@ -94,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
     first = (rows.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("same")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     marked = rows.join(first, "same", "left").select(
-        "page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "url", "payload", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,52 +120,53 @@ def records_of(path: str, start: int, end: int) -> Iterator[tuple]:
     store, name = opened(path)
     with store.open_input_file(name) as file:
         size = file.size()
-        at, data = start, b""  # data: the bytes from at on, as far as they are read
-
-        def more() -> bool:
-            nonlocal data
-            file.seek(at + len(data))
-            new = file.read(min(READ_BYTES, size - at - len(data)))
-            data += new
-            return bool(new)
-
-        while at < end:
-            place = data.find(MAGIC)
+        begin, data = start, b""  # data: the bytes from begin on that were read last
+
+        def read(at: int) -> bytes:
+            """Some bytes from ``at`` on: a whole magic number at least, unless the file ends."""
+            nonlocal begin, data
+            if not begin <= at <= begin + len(data) - len(MAGIC):
+                file.seek(at)
+                begin, data = at, file.read(min(READ_BYTES, size - at))
+            return data[at - begin:at - begin + CHUNK_BYTES]
+
+        at = start
+        while at < min(end, size):
+            read(at)
+            place = data.find(MAGIC, at - begin)
             if place < 0:
-                keep = min(len(data), len(MAGIC) - 1)
-                at, data = at + len(data) - keep, data[len(data) - keep:]
-                if not more():
+                at = begin + len(data) - len(MAGIC) + 1
+                if begin + len(data) == size:
                     return
                 continue
-            at, data = at + place, data[place:]
+            at = begin + place
             if at >= end:
                 return
-            member = decoded(lambda: data, more)
-            if member is None:
-                at, data = at + 1, data[1:]
+            content, after = decoded(read, at)
+            if content is None:
+                at += 1
                 continue
-            content, used = member
             yield parsed(content)
-            at, data = at + used, data[used:]
+            at = after
 
 
-def decoded(data, more) -> tuple[bytes, int] | None:
-    """The content and length of the gzip member that ``data()`` begins with, or None if it is no WARC record."""
-    unpacker, out, used, checked = zlib.decompressobj(31), [], 0, False
+def decoded(read: Callable[[int], bytes], at: int) -> tuple[bytes | None, int]:
+    """The content of the gzip member at ``at``, None if it is no WARC record, and the place after it."""
+    unpacker, out, checked = zlib.decompressobj(31), [], False
     while not unpacker.eof:
-        if used == len(data()) and not more():
-            return None
-        chunk = data()[used:]
+        chunk = read(at)
+        if not chunk:
+            return None, at
         try:
             out.append(unpacker.decompress(chunk))
         except zlib.error:
-            return None
-        used += len(chunk)
-        if not checked and sum(map(len, out)) >= 7:
+            return None, at
+        at += len(chunk)
+        if not checked and (unpacker.eof or sum(map(len, out)) >= 7):
             if not b"".join(out).startswith(b"WARC/1."):
-                return None
+                return None, at
             checked = True
-    return (b"".join(out), used - len(unpacker.unused_data)) if checked else None
+    return b"".join(out), at - len(unpacker.unused_data)
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

@@ -23,3 +23,11 @@ def test_repeated_ids_and_no_rows(spark, no_docs):
     rows = exact_dedup.deduplicate(spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "ab")], "doc_id long, text string")).collect()
     assert sorted(tuple(r)[:4] for r in rows) == [(1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False)]
     assert exact_dedup.deduplicate(no_docs).count() == 0
+
+
+def test_rows_without_an_id_stay(spark):
+    rows = exact_dedup.deduplicate(spark.createDataFrame([(None, "a b"), (None, None), (2, "ab"), (3, "ab")], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in rows) == [
+        (0, 0, 1, True), (0, 0, 1, True), (2, 2, 2, True), (3, 2, 2, False)]
+    nameless = exact_dedup.deduplicate(spark.createDataFrame([(None, "a")], "doc_id long, text string")).first()
+    assert tuple(nameless)[:4] == (None, None, 1, True)

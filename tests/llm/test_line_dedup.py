@@ -34,5 +34,11 @@ def test_all_steps_run_as_sql_functions(docs):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_rows_without_an_id_lose_nothing(spark):
+    rows = without_repeated_lines(spark.createDataFrame(
+        [(None, "a\nb\nc"), (None, "a\nb\nd"), (1, "x\na\nb"), (2, "x\ny")], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in rows) == [(0, "a\nb\nc"), (0, "a\nb\nd"), (1, "x"), (2, "x\ny")]
+
+
 def test_no_documents(no_docs):
     assert without_repeated_lines(no_docs).count() == 0

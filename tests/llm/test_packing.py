@@ -53,5 +53,10 @@ def test_many_partitions_are_merged_in_steps(spark, monkeypatch):
     assert len({(p["doc_id"], p["start"]) for p in pieces}) == len(pieces)
 
 
+def test_rows_without_an_id_are_packed(spark):
+    pieces = pack(spark.createDataFrame([(None, "stone"), (None, None), (7, None)], "doc_id long, text string")).collect()
+    assert sorted((p["doc_id"] or 0, p["length"], p["doc_tokens"]) for p in pieces) == [(0, 1, 1), (0, 2, 2), (7, 1, 1)]
+
+
 def test_no_documents(no_docs):
     assert pack(no_docs).count() == 0
