@@ -2,8 +2,8 @@
 
     python -m ledgerspark <job> <tables_dir> [--out DIR] [--show N] [--cores N]
 
-Jobs are the functions of ``ledgerspark.jobs.ledger``, ``.register``, ``.xml``
-and ``.streams`` taking ``(spark, tables_dir)``. The result is written as
+Jobs are the functions of ``ledgerspark.jobs.ledger``, ``.register``, ``.uploads``,
+``.xml`` and ``.streams`` taking ``(spark, tables_dir)``. The result is written as
 Parquet to ``--out`` when given, and its first rows are printed.
 """
 
@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from ledgerspark.jobs import ledger, register, streams, xml
+from ledgerspark.jobs import ledger, register, streams, uploads, xml
 from ledgerspark.session import local_session
 
-MODULES = (ledger, register, xml, streams)
+MODULES = (ledger, register, uploads, xml, streams)
 
 
 def jobs() -> dict[str, object]:

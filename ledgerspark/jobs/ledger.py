@@ -333,12 +333,3 @@ def latest_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reviewed tabular ledger line with its latest auditor verdict."""
     return reviews.latest_review_labels(ledger_lines(spark, tables_dir),
                                         ExportTables(spark, tables_dir).line_reviews)
-
-
-def review_verdict_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risk of every ledger line being misposted or fraudulent, learned from auditors' verdicts."""
-    lines = ledger_lines(spark, tables_dir)
-    labels = reviews.latest_review_labels(lines, ExportTables(spark, tables_dir).line_reviews)
-    features = reviews.line_features(lines).checkpoint(eager=True)
-    model = reviews.train_risk_model(features, labels)
-    return reviews.score_lines(model, features)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import date_day_first
-from ledgerspark.operators import checks
+from ledgerspark.operators import checks, reviews
 from ledgerspark.operators import register as R
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.jobs import xml
@@ -136,3 +136,14 @@ def register_pack(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def prior_year_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old entries in late uploads: lines dated before the financial year of their file's upload."""
     return checks.prior_year_lines(register_table(spark, tables_dir), ExportTables(spark, tables_dir).files)
+
+
+def review_verdict_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of every line being misposted or fraudulent, learned from auditors' verdicts.
+
+    Built on the register table, which reads amounts that the ledger table takes as zero.
+    """
+    lines = register_table(spark, tables_dir)
+    labels = reviews.latest_review_labels(lines, ExportTables(spark, tables_dir).line_reviews)
+    features = reviews.line_features(lines).checkpoint(eager=True)
+    return reviews.score_lines(reviews.train_risk_model(features, labels), features)

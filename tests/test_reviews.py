@@ -50,3 +50,13 @@ def test_risk_model_held_out_accuracy(spark):
     acc = scored.select(F.avg((F.col("predicted_verdict") == F.col("verdict")).cast("double"))).first()[0]
     majority = test.select(F.avg((F.col("verdict") == "cleared").cast("double"))).first()[0]
     assert acc > max(0.95, majority)
+
+
+def test_risk_model_with_few_or_no_verdicts(spark):
+    rows = [(i, "b", True, 1, i, 0, None, "Journal", f"J{i}", "Rent", None, None, Decimal(0), Decimal(i), Decimal(0), "f.csv") for i in range(1, 30)]
+    features = reviews.line_features(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    labels = spark.createDataFrame([(i, "misposted") for i in range(1, 10)], "row_id long, verdict string")
+    one = reviews.score_lines(reviews.train_risk_model(features, labels), features).collect()
+    assert len(one) == 29 and {r["predicted_verdict"] for r in one} == {"misposted"}
+    none = reviews.score_lines(reviews.train_risk_model(features, labels.where("false")), features).collect()
+    assert {(r["risk_score"], r["predicted_verdict"]) for r in none} == {(None, None)} and len(none) == 29
