@@ -128,18 +128,19 @@ def _with_content(docs: DataFrame, window: int) -> DataFrame:
     """Each segment of ``docs`` (doc_id, text, segments) by digest.
 
     ``docs`` is sorted by doc_id, so the first row that a task returns for a
-    segment is the earliest it has; only that row carries the words, as 32-bit
-    hashes.
+    segment is the earliest it has; only that row carries the words. They
+    travel as text, which takes less space than hashes long enough to tell all
+    words apart.
     """
     names = [c.split()[0] for c in MEMBERS_SQL.split(", ")]
     kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(*batch.columns):
-                doc_id, words = doc_id.as_py(), hashed(words_of(text.as_py()), hashes).astype(np.uint32)
+                doc_id, words = doc_id.as_py(), words_of(text.as_py())
                 parts = []
                 for s in found.as_py():
                     if s["hot"]:  # one window each, at home in the shard of its own digest
@@ -147,7 +148,7 @@ def _with_content(docs: DataFrame, window: int) -> DataFrame:
                     else:
                         parts.append((s["anchor"], s["start"], s["windows"]))
                 for route, start, windows in parts:
-                    content = words[start:start + windows + window - 1].tobytes()
+                    content = b" ".join(words[start:start + windows + window - 1])
                     digest = xxhash.xxh3_128_digest(content)
                     route = int.from_bytes(digest[:8], "big", signed=True) if route is None else route
                     rows.append((digest, doc_id, start, windows, route, None if digest in seen else content))
@@ -174,9 +175,9 @@ def _first_places(segments: DataFrame, window: int) -> DataFrame:
         if not earliest:
             return
         rows = sorted(earliest.values(), key=lambda r: (r[1], r[2]))  # the order of the shard's text is that of the documents
-        contents = [np.frombuffer(r[3], np.uint32) for r in rows]
-        lengths = np.array([len(c) for c in contents])
-        symbols = np.unique(np.concatenate(contents), return_inverse=True)[1] + 1
+        lengths = np.array([r[3].count(b" ") + 1 for r in rows])
+        numbers: dict[bytes, int] = {}
+        symbols = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for r in rows for w in r[3].split(b" ")), np.int64, lengths.sum())
         text = np.zeros(len(symbols) + len(rows), np.int64)
         text[np.arange(len(symbols)) + np.repeat(np.arange(len(rows)), lengths)] = symbols  # a 0 after each segment
         windows = lengths - window + 1
@@ -205,7 +206,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = anchored.join(shared, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "anchor", "windows", "hot"))).alias("segments"))
     members = stored(_with_content(docs.join(found, "doc_id").sortWithinPartitions("doc_id"), window), "segments")
     contents = members.where("words is not null")
-    words = (contents.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 4
+    words = contents.agg(F.sum(F.col("windows") + window - 1)).first()[0] or 0
     shards = max(words // SHARD_WORDS + 1, docs.sparkSession.sparkContext.defaultParallelism)
     places = _first_places(contents.repartition(int(shards), "route").select("segment", "doc_id", "start", "words"), window)
     later = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: (F.get("docs", i) < F.col("doc_id")) | (
