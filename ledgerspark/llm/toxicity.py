@@ -35,7 +35,8 @@ CACHED_WORDS = 500_000
 PRIOR = (2.0, 1.0, 0.5, 0.2, 0.5)  # weights of the features before anything is learned: quoted words say least
 
 WORD = re.compile(r"[^\W\d_]+")
-QUOTED = re.compile("\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
+OPENING = re.compile("[\"“«„]")
+CLOSING = {'"': '"', "“": "”", "«": "»", "„": "“"}
 
 
 class Lexicon:
@@ -107,6 +108,26 @@ class Matches(dict):
         return found
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Start and end of each quotation: from an opening mark to the next closing one of its kind on the same line."""
+    spans, at, line_end = [], 0, -1
+    unclosed: set[str] = set()  # marks that nothing closes in the rest of the line; each is looked for once
+    while opening := OPENING.search(text, at):
+        start, mark = opening.start(), opening[0]
+        at = start + 1
+        if start > line_end:
+            line_end = text.find("\n", start) % (len(text) + 1)  # the text's end after the last line
+            unclosed.clear()
+        if mark in unclosed:
+            continue
+        if (end := text.find(CLOSING[mark], at, line_end)) < 0:
+            unclosed.add(mark)
+        else:
+            at = end + 1
+            spans.append((start, at))
+    return spans
+
+
 def features(text: str | None, matches: Matches) -> list[float]:
     """Strong hits, misspelled ones, weak ones, quoted ones, and the most unquoted hits in any CONTEXT_WORDS words; on a log scale."""
     lowered = (text or "").lower()
@@ -115,7 +136,7 @@ def features(text: str | None, matches: Matches) -> list[float]:
     if not found:
         return [0.0] * len(PRIOR)
     quoted = set()
-    if spans := [m.span() for m in QUOTED.finditer(lowered)]:
+    if spans := quotations(lowered):
         starts = [m.start() for m in WORD.finditer(lowered)]
         ends = np.array([b for _, b in spans])
         for i in found:

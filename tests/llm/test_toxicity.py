@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ledgerspark.llm.toxicity import Lexicon, Matches, features, learn, without_toxic
+from ledgerspark.llm.toxicity import Lexicon, Matches, features, learn, quotations, without_toxic
 
 
 def edits(a, b):
@@ -44,6 +44,22 @@ def test_quoted_words_count_apart():
     assert features(None, matches) == features("", matches) == [0.0] * 5
 
 
+def test_long_quotations_end_at_their_own_mark():
+    """The texts are made up for the test."""
+    matches = Matches(["idiot"])
+    for opening, closing in ('""', "“”", "«»", "„“"):
+        long = f"{opening}you idiot {'and so on ' * 60}{closing}"
+        assert features(long, matches) == features(f"{opening}you idiot{closing}", matches)
+        both = features(f"{long} you idiot {opening}he said{closing}", matches)
+        assert both[0] == both[3] == features("idiot", matches)[0]
+
+
+def test_quotations_stay_within_a_line():
+    text = '“open "a" “b\n"" c "d" „e\n“f”'
+    assert [text[a:b] for a, b in quotations(text)] == ['"a"', '""', '"d"', "“f”"]
+    assert quotations("“" * 200_000) == []
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts in which two words and one stem mark the toxic ones; ids from 900 on have no label."""
