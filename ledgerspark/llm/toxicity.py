@@ -5,6 +5,7 @@ sample. Its entries form a trie; a Levenshtein automaton of each word of a text
 walks the trie and finds the entries within one edit. A score weighs what was
 found by its context: hits in quotation marks count apart from direct ones,
 and several hits close together count more than the same number far apart.
+A digit or symbol inside a word counts as a misspelled letter.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ CACHED_WORDS = 500_000
 PRIOR = (2.0, 1.0, 0.5, 0.2, 0.5)  # weights of the features before anything is learned: quoted words say least
 
 WORD = re.compile(r"[^\W\d_]+")
+BETWEEN = re.compile(r"[\W\d_]+")
 OPENING = re.compile("[\"“«„]")
 CLOSING = {'"': '"', "“": "”", "«": "»", "„": "“"}
 
@@ -128,23 +130,43 @@ def quotations(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def disguised(text: str, words: list[str], kind: dict[int, int], matches: Matches) -> dict[int, int]:
+    """Words that match an entry only with the digit or symbol inside them, as in ``id1ot``, by the place of their first letters.
+
+    Entries have letters only and are one edit away at most, so it is enough to
+    look at the letters on either side of each such character.
+    """
+    found: dict[int, int] = {}
+    between = BETWEEN.findall(text)
+    if not WORD.match(text):
+        del between[:1]
+    for i in [i for i, b in enumerate(between[:len(words) - 1]) if b != " " and len(b) == 1 and not b.isspace()]:
+        if i in kind or i + 1 in kind or i - 1 in found:  # letters count once
+            continue
+        if (how := matches[words[i] + between[i] + words[i + 1]]) is not None:
+            found[i] = how
+    return found
+
+
 def features(text: str | None, matches: Matches) -> list[float]:
     """Strong hits, misspelled ones, weak ones, quoted ones, and the most unquoted hits in any CONTEXT_WORDS words; on a log scale."""
     lowered = (text or "").lower()
     words = WORD.findall(lowered)
-    found = [i for i, d in enumerate(map(matches.__getitem__, words)) if d is not None]
-    if not found:
+    kind = {i: d for i, d in enumerate(map(matches.__getitem__, words)) if d is not None}
+    if words:
+        kind |= disguised(lowered, words, kind, matches)
+    if not kind:
         return [0.0] * len(PRIOR)
     quoted = set()
     if spans := quotations(lowered):
         starts = [m.start() for m in WORD.finditer(lowered)]
         ends = np.array([b for _, b in spans])
-        for i in found:
+        for i in kind:
             span = int(np.searchsorted(ends, starts[i], "right"))
             if span < len(spans) and spans[span][0] <= starts[i]:
                 quoted.add(i)
-    direct = [i for i in found if i not in quoted]
-    kinds = Counter(matches[words[i]] for i in direct)
+    direct = sorted(kind.keys() - quoted)
+    kinds = Counter(kind[i] for i in direct)
     most = max((int(np.searchsorted(direct, i + CONTEXT_WORDS)) - n for n, i in enumerate(direct)), default=0)
     return np.log1p([kinds[0], kinds[1], kinds[2], len(quoted), most]).tolist()
 

@@ -44,6 +44,20 @@ def test_quoted_words_count_apart():
     assert features(None, matches) == features("", matches) == [0.0] * 5
 
 
+def test_digits_and_symbols_inside_words():
+    """The spellings are made up for the test."""
+    matches = Matches(["idiot", "stupid*"], ["oddity"])
+    once = features("such an idiott", matches)
+    for word in ("id1ot", "ID!OT", "i_diot", "idi-ot", "x-id1ot", "id1ot.then", "st*pidity", "stup1dly"):
+        assert features(f"such an {word} here", matches) == once, word
+    assert features('They wrote "you id1ot" there', matches)[3] > 0
+    assert features("odd1ty", Matches([], ["oddi*", "odd*"]))[2] > 0  # a stem followed by a digit and letters
+    assert features("idiot's", matches) == features("idiot", matches)  # found once
+    assert features("id1ot st*pidly", matches)[1] == features("idiott idiott", matches)[1]
+    for text in ("id 1 ot", "id11ot", "i.d.i.o.t", "odd1ty", "and/or it's"):
+        assert features(text, matches) == [0.0] * 5, text
+
+
 def test_long_quotations_end_at_their_own_mark():
     """The texts are made up for the test."""
     matches = Matches(["idiot"])
