@@ -14,16 +14,32 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+_OWN: set[str] = set()  # folders that this process has written and may delete
+
+
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Cuts the lineage with files that every executor can reach, so that a lost
     executor never costs more than the tasks it was running.
     """
+    return stored_at(df, name, partition_by)[0]
+
+
+def stored_at(df: DataFrame, name: str, partition_by: str | None = None) -> tuple[DataFrame, str]:
+    """As :func:`stored`, with the folder, for :func:`discard` once nothing reads it any more."""
     path = new_work_dir(df.sparkSession, name)
+    _OWN.add(path)
     writer = df.write.option("compression", "zstd")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`stored_at` wrote in this process."""
+    _OWN.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import stored, table
+from ledgerspark.llm.common import discard, stored, stored_at, table
 
 WINDOW = 20
 ANCHOR_WORDS = 6
@@ -115,32 +115,33 @@ def _anchored(docs: DataFrame, window: int) -> DataFrame:
             flat = [np.concatenate([p[i] for p in parts]) if parts else np.empty(0, np.int64) for i in range(3)]
             found = pa.StructArray.from_arrays([pa.array(flat[0]), pa.array(flat[1].astype(np.int32)), pa.array(flat[2].astype(np.int32))],
                                                names=["anchor", "start", "windows"])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), found)], names=["doc_id", "segments"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.ListArray.from_arrays(pa.array(ends), found)],
+                                             names=["doc_id", "tag", "segments"])
 
-    found = docs.mapInArrow(run, "doc_id long, segments array<struct<anchor:long,start:int,windows:int>>")
-    return found.select("doc_id", F.inline("segments"))
+    found = docs.mapInArrow(run, "doc_id long, tag long, segments array<struct<anchor:long,start:int,windows:int>>")
+    return found.select("doc_id", "tag", F.inline("segments"))
 
 
-MEMBERS_SQL = "segment binary, doc_id long, start int, windows int, route long, words binary"
+MEMBERS_SQL = "segment binary, doc_id long, tag long, start int, windows int, route long, words binary"
 
 
 def _with_content(docs: DataFrame, window: int) -> DataFrame:
-    """Each segment of ``docs`` (doc_id, text, segments) by digest.
+    """Each segment of ``docs`` (doc_id, tag, text, segments) by digest.
 
-    ``docs`` is sorted by doc_id, so the first row that a task returns for a
+    ``docs`` is sorted by doc_id and tag, so the first row that a task returns for a
     segment is the earliest it has; only that row carries the words. They
     travel as text, which takes less space than hashes long enough to tell all
     words apart.
     """
     names = [c.split()[0] for c in MEMBERS_SQL.split(", ")]
-    kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+    kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(*batch.columns):
-                doc_id, words = doc_id.as_py(), words_of(text.as_py())
+            for doc_id, tag, text, found in zip(*batch.columns):
+                doc_id, tag, words = doc_id.as_py(), tag.as_py(), words_of(text.as_py())
                 parts = []
                 for s in found.as_py():
                     if s["hot"]:  # one window each, at home in the shard of its own digest
@@ -151,7 +152,7 @@ def _with_content(docs: DataFrame, window: int) -> DataFrame:
                     content = b" ".join(words[start:start + windows + window - 1])
                     digest = xxhash.xxh3_128_digest(content)
                     route = int.from_bytes(digest[:8], "big", signed=True) if route is None else route
-                    rows.append((digest, doc_id, start, windows, route, None if digest in seen else content))
+                    rows.append((digest, doc_id, tag, start, windows, route, None if digest in seen else content))
                     seen.add(digest)
             if len(seen) > CACHED_WORDS:
                 seen.clear()
@@ -161,23 +162,23 @@ def _with_content(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, MEMBERS_SQL)
 
 
-FIRSTS_SQL = "segment binary, docs array<long>, starts array<int>"
+FIRSTS_SQL = "segment binary, docs array<long>, tags array<long>, starts array<int>"
 
 
 def _first_places(segments: DataFrame, window: int) -> DataFrame:
-    """For every segment (segment, doc_id, start, words) of a shard, where each of its windows stands first."""
+    """For every segment (segment, doc_id, tag, start, words) of a shard, where each of its windows stands first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest: dict[bytes, tuple] = {}
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] not in earliest or row[1:3] < earliest[row[0]][1:3]:
+                if row[0] not in earliest or row[1:4] < earliest[row[0]][1:4]:
                     earliest[row[0]] = row
         if not earliest:
             return
-        rows = sorted(earliest.values(), key=lambda r: (r[1], r[2]))  # the order of the shard's text is that of the documents
-        lengths = np.array([r[3].count(b" ") + 1 for r in rows])
+        rows = sorted(earliest.values(), key=lambda r: r[1:4])  # the order of the shard's text is that of the documents
+        lengths = np.array([r[4].count(b" ") + 1 for r in rows])
         numbers: dict[bytes, int] = {}
-        symbols = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for r in rows for w in r[3].split(b" ")), np.int64, lengths.sum())
+        symbols = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for r in rows for w in r[4].split(b" ")), np.int64, lengths.sum())
         text = np.zeros(len(symbols) + len(rows), np.int64)
         text[np.arange(len(symbols)) + np.repeat(np.arange(len(rows)), lengths)] = symbols  # a 0 after each segment
         windows = lengths - window + 1
@@ -186,34 +187,47 @@ def _first_places(segments: DataFrame, window: int) -> DataFrame:
         begins = np.cumsum(lengths + 1) - lengths - 1
         low = FMIndex(text, window).bound(text, np.repeat(begins, windows) + inside, window, 0)  # equal windows begin at one suffix
         _, first, group = np.unique(low, return_index=True, return_inverse=True)
-        docs = np.repeat(np.array([r[1] for r in rows]), windows)[first][group]
-        starts = (np.repeat(np.array([r[2] for r in rows]), windows) + inside)[first][group]
+        docs, tags = (np.repeat(np.array([r[i] for r in rows]), windows)[first][group] for i in (1, 2))
+        starts = (np.repeat(np.array([r[3] for r in rows]), windows) + inside)[first][group]
         for i in range(0, len(rows), 20_000):
             offsets = np.r_[0, ends][i:i + 20_001]
             cut, at = slice(offsets[0], offsets[-1]), pa.array((offsets - offsets[0]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows[i:i + 20_000]], pa.binary()), pa.ListArray.from_arrays(at, pa.array(docs[cut])),
-                 pa.ListArray.from_arrays(at, pa.array(starts[cut].astype(np.int32)))], names=["segment", "docs", "starts"])
+                [pa.array([r[0] for r in rows[i:i + 20_000]], pa.binary()), *(pa.ListArray.from_arrays(at, pa.array(c[cut])) for c in (docs, tags)),
+                 pa.ListArray.from_arrays(at, pa.array(starts[cut].astype(np.int32)))], names=["segment", "docs", "tags", "starts"])
 
     return segments.mapInArrow(run, FIRSTS_SQL)
 
 
+def tagged(docs: DataFrame) -> DataFrame:
+    """doc_id, text and a hash of the text, which tells apart the texts that share a doc_id."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("tag"))
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document with any: the starts of its windows whose words also start earlier."""
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    anchored = stored(_anchored(docs, window), "anchors")
-    shared = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > HOT_ANCHOR).alias("hot"))
-    found = anchored.join(shared, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "anchor", "windows", "hot"))).alias("segments"))
-    members = stored(_with_content(docs.join(found, "doc_id").sortWithinPartitions("doc_id"), window), "segments")
+    """Per tagged document with any: the starts of its windows whose words also start earlier."""
+    docs, spark = docs.where("doc_id is not null"), docs.sparkSession
+    anchored, folder = stored_at(_anchored(docs, window), "anchors")
+    # Written first, so that the join has both sides shuffled straight before it and Spark can split a frequent anchor.
+    shared = stored(anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > HOT_ANCHOR).alias("hot")), "shared-anchors")
+    found = anchored.join(shared, "anchor").groupBy("doc_id", "tag").agg(F.sort_array(F.collect_set(F.struct("start", "anchor", "windows", "hot"))).alias("segments"))
+    texts = docs.join(found, ["doc_id", "tag"]).select("doc_id", "tag", "text", "segments")
+    members = stored(_with_content(texts.sortWithinPartitions("doc_id", "tag"), window), "segments")
+    discard(spark, folder)
     contents = members.where("words is not null")
     words = contents.agg(F.sum(F.col("windows") + window - 1)).first()[0] or 0
-    shards = max(words // SHARD_WORDS + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    places = _first_places(contents.repartition(int(shards), "route").select("segment", "doc_id", "start", "words"), window)
-    later = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: (F.get("docs", i) < F.col("doc_id")) | (
-        (F.get("docs", i) == F.col("doc_id")) & (F.get("starts", i) < F.col("start") + i)))
-    repeated = members.select("segment", "doc_id", "start", "windows").join(places, "segment").select(
-        "doc_id", F.transform(later, lambda i: F.col("start") + i).alias("own"))
-    return repeated.where(F.size("own") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("own")).alias("repeated"))
+    shards = max(words // SHARD_WORDS + 1, spark.sparkContext.defaultParallelism)
+    places = _first_places(contents.repartition(int(shards), "route").select("segment", "doc_id", "tag", "start", "words"), window)
+
+    def earlier(i: Column) -> Column:
+        first = F.struct(F.get("docs", i).alias("doc_id"), F.get("tags", i).alias("tag"), F.get("starts", i).alias("start"))
+        return first < F.struct("doc_id", "tag", (F.col("start") + i).alias("start"))
+
+    later = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), earlier)
+    repeated = members.select("segment", "doc_id", "tag", "start", "windows").join(places, "segment").select(
+        "doc_id", "tag", F.transform(later, lambda i: F.col("start") + i).alias("own"))
+    return repeated.where(F.size("own") > 0).groupBy("doc_id", "tag").agg(F.flatten(F.collect_list("own")).alias("repeated"))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -223,10 +237,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     run of ``window`` words which also starts earlier, in a smaller doc_id or
     further up in the same text; runs are judged on the texts as given. The
     words that stay are joined by one space. Texts with fewer words lose
-    nothing; null and blank ones have no words. Rows that share a doc_id do
-    not count as earlier than each other; rows without one lose nothing.
+    nothing; null and blank ones have no words. Of different texts under one
+    doc_id, that with the smaller hash counts as earlier; rows that also share
+    their text lose the same words. Rows without a doc_id lose nothing.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(repeated_windows(docs, window), "doc_id", "left")
+    rows = tagged(docs)
+    rows = rows.join(repeated_windows(rows, window), ["doc_id", "tag"], "left").select("doc_id", "text", "repeated")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
