@@ -23,7 +23,8 @@ from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, buil
                                                xml_raw_lines)
 from ledgerspark.operators.standardize import union_sources as stack_sources
 from ledgerspark.plans.ledger_pack import ledger_reports, run_batch_packs, run_ledger_pack
-from ledgerspark.plans.materialize import materialized
+from ledgerspark.plans.batch_table import BatchTable
+from ledgerspark.plans.materialize import kept_current, materialized
 from ledgerspark.session import new_work_dir
 from ledgerspark.sinks.packs import write_report_pack as write_pack
 from ledgerspark.sources.exports import cells, classify_files, rejected_files
@@ -34,16 +35,21 @@ REGISTER_COLUMNS = ("position", *LEDGER_COLUMNS)
 LEDGER_INPUTS = ("export_files", "export_rows", "voucher_xml")
 
 
-def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger table, unsorted, with row_id, batch_id and has_party.
+def ledger_table(spark: SparkSession, tables_dir: str) -> BatchTable:
+    """The ledger table, unsorted, with row_id, batch_id and has_party; one batch for each uploaded file.
 
-    Built once per input snapshot and written to the shared folder; sums,
-    flags and filters read it back.
+    Written to the shared folder on first use. When uploads are added, only their
+    files are read and typed.
     """
-    def build() -> DataFrame:
-        return build_ledger(ExportTables(spark, tables_dir), xml.staged_lines(spark, tables_dir)).lines
+    def build(tables: ExportTables) -> DataFrame:
+        return build_ledger(tables, tables.only_own(xml.staged_lines(spark, tables_dir))).lines
+
+    return kept_current(spark, tables_dir, "ledger", LEDGER_INPUTS[1:], build)
 
-    return materialized(spark, tables_dir, "ledger", LEDGER_INPUTS, build)
+
+def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of :func:`ledger_table`; sums, flags and filters read them."""
+    return ledger_table(spark, tables_dir).lines()
 
 
 def ordered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,17 +286,14 @@ def batch_ledger_packs(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def ledger_table_by_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ledger table partitioned by upload batch; returns it as read back.
+    """Write the ledger table with a folder for each upload batch; returns it as read back.
 
-    Only the partitions of the batches written are replaced. An empty batch_id
-    comes back as such, although a partition's folder cannot hold it.
+    Only the batches written are replaced, those without lines too.
     """
-    out = out_dir or new_work_dir(spark, "ledger-by-batch")
+    table = BatchTable(spark, out_dir or new_work_dir(spark, "ledger-by-batch"), "batch_id", folders=None)
     lines = ledger_lines(spark, tables_dir).select("batch_id", *LEDGER_COLUMNS)
-    (lines.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(out))
-    read = spark.read.schema(lines.schema).parquet(out)
-    return read.select(F.coalesce("batch_id", F.lit("")).alias("batch_id"), *LEDGER_COLUMNS)
+    table.write(ExportTables(spark, tables_dir).files.select("batch_id"), lines)
+    return table.lines()
 
 
 # -------------------------------------------------------------------- checks

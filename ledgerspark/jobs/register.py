@@ -17,7 +17,7 @@ from ledgerspark.operators import register as R
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.jobs import xml
 from ledgerspark.plans import register_pack as P
-from ledgerspark.plans.materialize import materialized
+from ledgerspark.plans.materialize import kept_current
 from ledgerspark.session import new_work_dir
 from ledgerspark.sources.tables import ExportTables
 
@@ -27,12 +27,15 @@ MASTER_COLUMNS = ("date", "voucher_no", "voucher_type", "party_ledger", "ledger"
 
 
 def register_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed register table with row_id and batch_id (unsorted)."""
-    def build() -> DataFrame:
-        staged = xml.staged_lines(spark, tables_dir)
-        return R.normalize_register(R.register_layout(ExportTables(spark, tables_dir), staged))
+    """The typed register table with row_id and batch_id (unsorted).
 
-    return materialized(spark, tables_dir, "register", REGISTER_INPUTS, build, cluster_by=("date",))
+    Written on first use; when uploads are added, only their files are read and typed.
+    """
+    def build(tables: ExportTables) -> DataFrame:
+        staged = tables.only_own(xml.staged_lines(spark, tables_dir))
+        return R.normalize_register(R.register_layout(tables, staged)).sortWithinPartitions("date")
+
+    return kept_current(spark, tables_dir, "register", REGISTER_INPUTS[1:], build).lines()
 
 
 def _layout(spark: SparkSession, tables_dir: str) -> DataFrame:

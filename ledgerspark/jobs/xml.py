@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from ledgerspark.config import PREVIEW_ROWS
 from ledgerspark.functions.dates import voucher_date_iso
 from ledgerspark.plans import xml_upload as X
-from ledgerspark.plans.materialize import written_once
+from ledgerspark.plans.batch_table import FOLDERS, BatchTable
+from ledgerspark.plans.materialize import kept_current
 from ledgerspark.session import new_work_dir
 from ledgerspark.sinks.packs import write_dataset
 from ledgerspark.sources import voucher_xml as V
 from ledgerspark.sources.exports import accepted_files
 from ledgerspark.sources.tables import ExportTables
 
-XML_INPUTS = ("export_files", "voucher_xml")
 ONLY_XML = "only XML is supported"
-QUARANTINE_SUFFIX = "-quarantine"
 
 
 def _parsed_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,41 +70,33 @@ def scan_voucher_xml(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return staged_lines(spark, tables_dir)
 
 
-def quarantined_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed fragments of accepted XML files, with vch_id, file_id, seq and reason."""
-    return spark.read.parquet(staged_path(spark, tables_dir) + QUARANTINE_SUFFIX)
+def staged(spark: SparkSession, tables_dir: str) -> BatchTable:
+    """The staged table: a batch for each uploaded file, parsed once when it first appears.
 
+    Malformed fragments are kept beside the lines, marked as such, so one parse gives both.
+    """
+    def build(tables: ExportTables) -> DataFrame:
+        own = tables.vouchers.join(accepted_files(tables.files, "xml").select("file_id"), "file_id", "left_semi")
+        return V.lines_and_malformed(V.parse(own)[0])
 
-def staged_path(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the staged raw lines of this input snapshot, staged on first use.
+    return kept_current(spark, tables_dir, "staged-xml", ("voucher_xml",), build, {"line_count": F.count_if(~F.col("malformed"))}, FOLDERS)
 
-    Fragments are parsed once: the parsed vouchers are kept (memory, then disk)
-    while both the staged lines and the quarantine (``<folder>-quarantine``)
-    are written from them.
-    """
-    def stage(path: str) -> None:
-        xml_files = _xml_files(spark, tables_dir)
-        vouchers = ExportTables(spark, tables_dir).vouchers.join(xml_files.select("file_id"), "file_id", "left_semi")
-        parsed, bad = V.parse(vouchers)
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            X.stage_lines(V.raw_lines(parsed).select(*V.RAW_LINE_COLUMNS), xml_files, path)
-            parsed.where(~F.col("well_formed")).select(
-                "vch_id", "file_id", "seq", F.lit("malformed voucher XML").alias("reason")
-            ).write.mode("overwrite").parquet(path + QUARANTINE_SUFFIX)
-        finally:
-            parsed.unpersist()
-    return written_once(spark, tables_dir, "staged-xml", XML_INPUTS, stage)
+
+def quarantined_vouchers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed fragments of accepted XML files, with vch_id, file_id, seq and reason."""
+    return staged(spark, tables_dir).lines().where("malformed").select(
+        "vch_id", "file_id", "seq", F.lit("malformed voucher XML").alias("reason"))
 
 
 def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw line table of this input snapshot, parsed and staged once."""
-    return X.staged_table(spark, staged_path(spark, tables_dir)).select(*V.RAW_LINE_COLUMNS)
+    """The raw line table of the accepted XML files, parsed and staged once."""
+    return staged(spark, tables_dir).lines().where("not malformed").select(*V.RAW_LINE_COLUMNS)
 
 
 def stage_voucher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every accepted XML file's raw lines under its own batch; per-file line counts."""
-    return X.staged_counts(spark, staged_path(spark, tables_dir))
+    counts = staged(spark, tables_dir).batches().select("file_id", "line_count")
+    return counts.join(_xml_files(spark, tables_dir).select("file_id"), "file_id", "left_semi")
 
 
 def filter_raw_date_range(spark: SparkSession, tables_dir: str, from_date: str | None = "2024-07-01",

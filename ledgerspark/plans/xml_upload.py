@@ -1,8 +1,7 @@
 """XML upload flow: parse and stage each file's raw lines, answer filter requests, preview.
 
-Staged lines are written once, partitioned by ``batch_id`` (the file's id), so a
-later request reads only its own file's partition. Re-staging a file replaces
-its partition (dynamic partition overwrite) and never duplicates lines.
+Staged lines are a table of batches, one for each file, so a later request reads
+only its own file's lines, and staging a file again replaces them.
 Requests are answered as one join of the request table with the staged lines,
 not one job per request.
 """
@@ -14,42 +13,36 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import PREVIEW_ROWS
 from ledgerspark.functions.dates import date_month_first
+from ledgerspark.plans.batch_table import BatchTable
 
 STAGED_COLUMNS = ("file_id", "seq", "vch_id", "entry_no", "date", "voucher_type", "voucher_no", "party",
                   "ledger", "stock_item", "amount", "dr_cr", "narration", "reference", "view")
 
 
-def stage_lines(lines: DataFrame, staged_files: DataFrame, path: str) -> DataFrame:
-    """Write raw lines under ``path`` partitioned by batch_id = file_id; return per-batch line counts.
+def staged(spark: SparkSession, path: str) -> BatchTable:
+    """The staged table at ``path``: one batch for each file."""
+    return BatchTable(spark, path, "file_id")
 
-    ``staged_files`` lists every file being staged (file_id). One without lines
-    gets a single empty row, so that its batch is known and replaces whatever
-    was staged for it before; readers leave such rows out.
-    """
-    without = staged_files.select("file_id").distinct().join(lines.select("file_id").distinct(), "file_id", "left_anti")
-    out = lines.unionByName(without, allowMissingColumns=True).withColumn("batch_id", F.col("file_id"))
-    (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-    return staged_files.select("file_id").distinct().join(staged_counts(lines.sparkSession, path), "file_id")
 
+def stage_lines(lines: DataFrame, staged_files: DataFrame, path: str) -> DataFrame:
+    """Stage raw lines under ``path``; return each staged file's number of lines.
 
-def staged_counts(spark: SparkSession, path: str) -> DataFrame:
-    """file_id and line_count of every staged batch, those without lines included."""
-    return spark.read.parquet(path).groupBy("file_id").agg(F.count("vch_id").alias("line_count"))
+    ``staged_files`` lists every file being staged (file_id), those without lines
+    included: they too replace whatever was staged for them before.
+    """
+    table = staged(lines.sparkSession, path)
+    table.write(staged_files.select("file_id"), lines)
+    return table.batches().join(staged_files.select("file_id").distinct(), "file_id", "left_semi")
 
 
 def staged_table(spark: SparkSession, path: str) -> DataFrame:
     """The staged lines of all batches."""
-    return spark.read.parquet(path).where("vch_id is not null")
+    return staged(spark, path).lines()
 
 
 def read_staged(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """The staged lines of one batch; an unknown batch is an error."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        raise KeyError(f"batch {batch_id} is not staged")
-    return staged_table(spark, path).where(F.col("batch_id") == batch_id)
+    return staged(spark, path).batch(batch_id)
 
 
 def parse_bound(text: str | None):

@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,21 @@ class ExportTables:
     folder: str
     frames: dict[str, DataFrame] | None = None
 
+    own_files: Callable[[DataFrame], DataFrame] | None = None
+
     def table(self, name: str) -> DataFrame:
-        if self.frames and name in self.frames:
-            return self.frames[name]
-        return self.spark.read.parquet(table_path(self.folder, name))
+        found = self.frames.get(name) if self.frames else None
+        if found is None:
+            found = self.spark.read.parquet(table_path(self.folder, name))
+        return self.only_own(found)
+
+    def only_own(self, df: DataFrame) -> DataFrame:
+        """Of a table with a file_id, the rows of the files that these tables are narrowed to."""
+        return self.own_files(df) if self.own_files and "file_id" in df.columns else df
+
+    def narrowed(self, own_files: Callable[[DataFrame], DataFrame]) -> ExportTables:
+        """The same tables with only those uploaded files that ``own_files`` keeps of a table with a file_id."""
+        return ExportTables(self.spark, self.folder, self.frames, own_files)
 
     @property
     def files(self) -> DataFrame:

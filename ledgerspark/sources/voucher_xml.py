@@ -46,6 +46,10 @@ _PARSED_SQL = ("vch_id long, file_id long, seq long, well_formed boolean, "
 RAW_LINE_COLUMNS = ("file_id", "seq", "vch_id", "entry_no", "date", "voucher_type", "voucher_no",
                     "party", "ledger", "stock_item", "amount", "dr_cr", "narration", "reference", "view")
 
+RAW_LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in {
+    **dict.fromkeys(RAW_LINE_COLUMNS, "string"), "file_id": "long", "seq": "long", "vch_id": "long", "entry_no": "int",
+    "amount": "decimal(18,2)"}.items())
+
 
 def _text(element: ET.Element, tag: str) -> str:
     """Text directly inside the first child ``tag``, up to its own first child; '' when absent."""
@@ -110,9 +114,9 @@ def headers(parsed: DataFrame) -> DataFrame:
     return parsed.select("vch_id", "file_id", "seq", *_header_texts())
 
 
-def _entry_rows(parsed: DataFrame, *carry: Column) -> DataFrame:
+def _entry_rows(parsed: DataFrame, *carry: Column, explode=F.posexplode) -> DataFrame:
     """Explode vouchers into entries, carrying ``carry`` columns along; malformed ones have none."""
-    rows = parsed.select("vch_id", *carry, F.posexplode("entries").alias("entry_no", "entry"))
+    rows = parsed.select("vch_id", *carry, explode("entries").alias("entry_no", "entry"))
     texts = [strip_ws(F.col(f"entry.{c}")).alias(c) for c in ("ledger", "stock_item", "amount_raw")]
     return rows.select("*", *texts).drop("entry")
 
@@ -137,17 +141,24 @@ def split_sign(amount_raw: Column) -> tuple[Column, Column]:
     return amount.cast("decimal(18,2)"), marker
 
 
+def _line_columns() -> list[Column]:
+    amount, marker = split_sign(F.col("amount_raw"))
+    made = {"date": voucher_date_iso(F.col("date_raw")), "amount": amount, "dr_cr": marker}
+    return [made[c].alias(c) if c in made else F.col(c) for c in RAW_LINE_COLUMNS]
+
+
 def raw_lines(parsed: DataFrame) -> DataFrame:
     """The raw line table of well-formed parsed vouchers (columns :data:`RAW_LINE_COLUMNS`).
 
     Header fields and entries come from one pass over each voucher, without a join.
     """
-    lines = _entry_rows(parsed, F.col("file_id"), F.col("seq"), *_header_texts())
-    amount, marker = split_sign(F.col("amount_raw"))
-    return lines.select(
-        "file_id", "seq", "vch_id", "entry_no",
-        voucher_date_iso(F.col("date_raw")).alias("date"),
-        "voucher_type", "voucher_no", "party", "ledger", "stock_item",
-        amount.alias("amount"), marker.alias("dr_cr"),
-        "narration", "reference", "view",
-    )
+    return _entry_rows(parsed, F.col("file_id"), F.col("seq"), *_header_texts()).select(*_line_columns())
+
+
+def lines_and_malformed(parsed: DataFrame) -> DataFrame:
+    """:func:`raw_lines` with a column ``malformed``, and one such row for each malformed fragment.
+
+    Both come from one parse, to be stored together.
+    """
+    rows = _entry_rows(parsed, F.col("file_id"), F.col("seq"), F.col("well_formed"), *_header_texts(), explode=F.posexplode_outer)
+    return rows.select(*_line_columns(), (~F.col("well_formed")).alias("malformed"))

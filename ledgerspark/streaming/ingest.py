@@ -172,4 +172,6 @@ def ingested_ledger(spark: SparkSession, out: str) -> DataFrame:
 
 
 def staged_lines(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/staged").select(*V.RAW_LINE_COLUMNS)
+    if not _exists(spark, f"{out}/staged"):
+        return spark.createDataFrame([], V.RAW_LINE_SCHEMA)
+    return spark.read.schema(V.RAW_LINE_SCHEMA).parquet(f"{out}/staged")
