@@ -17,7 +17,7 @@ from ledgerspark.functions.text import any_column_contains, contains_any
 from ledgerspark.jobs import xml
 from ledgerspark.operators import audit, checks, reviews, summaries
 from ledgerspark.operators.conform import conform_ledger, with_party_headers
-from ledgerspark.operators.ordering import with_position
+from ledgerspark.operators.ordering import in_stored_order, with_piece, with_position
 from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, build_ledger,
                                                chronological_order, coerce_amounts, derive_amount_per_row,
                                                xml_raw_lines)
@@ -140,9 +140,8 @@ def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ registers
 
 def _register(lines: DataFrame) -> DataFrame:
-    """Lines of the ledger table renumbered 1..n in ledger-table order (by their global position)."""
-    ranked = lines.withColumnRenamed("position", "_global")
-    return with_position(ranked, [F.col("_global").asc()]).select(*REGISTER_COLUMNS)
+    """Lines filtered from the ordered ledger table, renumbered 1..n in its order without sorting them."""
+    return in_stored_order(lines.select(*REGISTER_COLUMNS, "_file", "_start"), F.col("position")).select(*REGISTER_COLUMNS)
 
 
 def filter_keywords(lines: DataFrame, keywords, columns) -> DataFrame:
@@ -166,12 +165,12 @@ def voucher_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = ordered_lines(spark, tables_dir)
+    lines = with_piece(ordered_lines(spark, tables_dir))
     return _register(filter_keywords(lines, PURCHASE_KEYWORDS, ("voucher_type", "ledger", "narration")))
 
 
 def sales_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = ordered_lines(spark, tables_dir)
+    lines = with_piece(ordered_lines(spark, tables_dir))
     return _register(filter_keywords(lines, SALES_KEYWORDS, ("voucher_type", "ledger", "narration")))
 
 
@@ -182,7 +181,7 @@ def journal_expense_lines(lines: DataFrame) -> DataFrame:
 
 
 def journal_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _register(journal_expense_lines(ordered_lines(spark, tables_dir)))
+    return _register(journal_expense_lines(with_piece(ordered_lines(spark, tables_dir))))
 
 
 # ---------------------------------------------------------------- summaries

@@ -6,6 +6,9 @@ counts per partition (one small row per partition) give each partition's
 offset, a small table joined on the partition's number; a row's position is
 that offset plus its index inside the partition, read from
 ``monotonically_increasing_id``.
+
+Rows read from files that are in order already need no sort:
+:func:`in_stored_order` counts them per piece of a file and adds up the counts.
 """
 
 from __future__ import annotations
@@ -34,3 +37,33 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     placed = ordered.select(pid.alias("_partition"), local_index.alias("_index"), *ordered.columns)
     position = F.col("_offset") + F.col("_index") + 1
     return placed.join(offsets, "_partition").select(position.alias(name), *ordered.columns)
+
+
+def in_stored_order(rows: DataFrame, order: Column, name: str = "position", within: str | None = None) -> DataFrame:
+    """``rows`` of files stored in order, with a BIGINT column ``name`` running 1..n in that order.
+
+    ``rows`` must come straight from a file scan (filtered or exploded at most) with
+    columns _file and _start, which tell the piece of a file that a row was read from.
+    ``order`` is a value whose minimum ranks the pieces. With ``within``, numbers start
+    anew for each of its values. The rows are checkpointed and never sorted or shuffled;
+    one small row for each piece passes through the driver.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    marked = rows.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    group = F.col(within) if within else F.lit(0)
+    pieces = marked.groupBy("_file", "_start").agg(F.min(group).alias("group"), F.min(order).alias("rank"), F.min("_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    offsets, before, last = [], 0, None
+    for r in sorted(pieces.collect(), key=lambda r: (r["group"], r["rank"])):
+        before = 0 if r["group"] != last else before
+        offsets.append((r["_file"], r["_start"], before + 1 - r["first"]))
+        before, last = before + r["n"], r["group"]
+    shift = rows.sparkSession.createDataFrame(pa.table({
+        "_file": pa.array([o[0] for o in offsets], pa.string()), "_start": pa.array([o[1] for o in offsets], pa.int64()),
+        "_shift": pa.array([o[2] for o in offsets], pa.int64())}))
+    return marked.join(shift, ["_file", "_start"]).select((F.col("_id") + F.col("_shift")).alias(name), *[
+        c for c in rows.columns if c not in ("_file", "_start", name)])
+
+
+def with_piece(stored: DataFrame) -> DataFrame:
+    """Rows of a file scan with the piece of the file they were read from, for :func:`in_stored_order`."""
+    return stored.select("*", "_metadata", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))

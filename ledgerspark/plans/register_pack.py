@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.config import PREVIEW_ROWS, REGISTER_ALL_SHEETS, REGISTER_SHEETS
@@ -102,7 +102,7 @@ def run_register_pack(requests: DataFrame, register: DataFrame, out_dir: str) ->
 
     Failed requests (no lines after filtering) are recorded in the manifest only.
     """
-    spark = SparkSession.getActiveSession()
+    spark = register.sparkSession
     # Joined once; the manifest and all sheets read the written lines.
     request_lines(requests, register).write.mode("overwrite").parquet(f"{out_dir}/_lines")
     lines = spark.read.parquet(f"{out_dir}/_lines")

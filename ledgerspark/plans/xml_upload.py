@@ -45,11 +45,10 @@ def read_staged(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return staged(spark, path).batch(batch_id)
 
 
-def parse_bound(text: str | None):
+def parse_bound(spark: SparkSession, text: str | None):
     """A request bound read month first: None when absent or blank; ValueError when unreadable."""
     if text is None or text == "":
         return None
-    spark = SparkSession.getActiveSession()
     value = spark.range(1).select(date_month_first(F.lit(text)).alias("d")).first()["d"]
     if value is None:
         raise ValueError(f"invalid date bound: {text!r}")
@@ -62,7 +61,7 @@ def filter_raw_date_range(lines: DataFrame, from_date: str | None, to_date: str
     A bound that does not parse raises ValueError; with any bound active,
     lines with blank or unreadable dates are dropped.
     """
-    lo, hi = parse_bound(from_date), parse_bound(to_date)
+    lo, hi = (parse_bound(lines.sparkSession, bound) for bound in (from_date, to_date))
     if lo is None and hi is None:
         return lines
     d = date_month_first(F.col("date"))

@@ -3,10 +3,11 @@
 Every file under the folder becomes one ``export_files`` row. Tabular files
 (``.csv``; ``.xlsx``/``.xlsm`` through :mod:`workbooks`) give ``export_rows``
 (header and cells, row numbers from 1 after the header); XML files give one
-``voucher_xml`` row per ``<VOUCHER>`` element. Files are listed and read by
+``voucher_xml`` row per ``<VOUCHER>`` element. Tabular files are listed and read by
 Spark's ``binaryFile`` source and decoded on the executors, one file per
 record: like Spark's multi-line CSV mode, a file whose quoted cells may hold
-line breaks cannot be split, and its header must be read with its rows.
+line breaks cannot be split, and its header must be read with its rows. XML files
+in UTF-8 are read in splits, however large they are (:func:`voucher_fragments`).
 
 CSV is read as UTF-8 by default (a byte-order mark is dropped, bad bytes
 replaced), with comma separators and doubled-quote escapes. XML is read as
@@ -29,11 +30,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.ordering import with_position
+from ledgerspark.operators.ordering import in_stored_order, with_piece, with_position
 from ledgerspark.sources.exports import reader_of
 from ledgerspark.sources.workbooks import first_sheet_rows
 
-_VOUCHER = re.compile(r"<VOUCHER[\s>/].*?</VOUCHER\s*>|<VOUCHER\s*/>", re.S)
+_VOUCHER = re.compile(r"<VOUCHER(?:\s[^<>]*)?/>|<VOUCHER[\s>].*?</VOUCHER\s*>", re.S)
+_VOUCHER_END = "</VOUCHER>"
 _DECODED = ("path string, kind string, row_no long, header array<string>, cells array<string>, "
             "seq long, fragment string")
 
@@ -71,6 +73,27 @@ def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataF
         yield pd.DataFrame(out, columns=["path", "kind", "row_no", "header", "cells", "seq", "fragment"])
 
 
+def voucher_fragments(spark: SparkSession, folder: str, pattern: str = "*.[xX][mM][lL]") -> DataFrame:
+    """path, seq and text of every ``<VOUCHER>`` element of the UTF-8 files below ``folder``, read in splits.
+
+    Spark's text source cuts the files behind each end tag, wherever its splits lie.
+    ``path`` is that of the files' ``_metadata``. Bytes that are not UTF-8 are dropped. A
+    voucher that its file breaks off counts as none; an end tag without a voucher leaves
+    a gap in ``seq``.
+    """
+    pieces = with_piece(spark.read.option("lineSep", _VOUCHER_END).option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder))
+    text = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.replace(F.make_valid_utf8("value"), F.lit("\ufffd"), F.lit("")))
+    found = F.regexp_extract_all(F.concat(text, F.lit(_VOUCHER_END)), F.lit(f"(?s){_VOUCHER.pattern}"), F.lit(0))
+    size, octets = F.col("_metadata.file_size").alias("size"), (F.octet_length("value") + len(_VOUCHER_END)).alias("octets")
+    rows = pieces.select("_file", "_start", F.col("_file").alias("path"), size, octets, F.posexplode_outer(found).alias("n", "fragment"))
+    numbered = in_stored_order(rows, F.col("_start"), "seq", within="path")
+    # The text source doesn't say whether a file's last piece had an end tag. The file's size does.
+    files = numbered.groupBy("path").agg(
+        F.max("seq").alias("last"), (F.sum(F.when(F.coalesce("n", F.lit(0)) == 0, F.col("octets"))) == F.min("size")).alias("closed"))
+    whole = F.col("closed") | (F.col("seq") < F.col("last")) | ~F.col("fragment").endswith(_VOUCHER_END)
+    return numbered.where("fragment is not null").join(files, "path").where(whole).select("path", "seq", "fragment")
+
+
 def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None = None,
                        encoding: str = "utf-8") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(export_files, export_rows, voucher_xml) of every file under ``folder``.
@@ -81,15 +104,17 @@ def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None =
     folder. ``encoding`` names the text encoding of CSV and XML files (for
     example ``utf-16`` for voucher exports written that way).
     """
+    in_splits = encoding.lower().replace("-", "") == "utf8"
     binary = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = binary.load(folder).select("path", "length", "modificationTime")
+    listing = binary.load(folder).select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("address"))
     numbered = with_position(listing, [F.col("path").asc()], "file_id")
     meta = numbered.select(
         "file_id", F.lit(batch_id or folder).alias("batch_id"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"), "path",
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), "path", "address",
         F.col("modificationTime").alias("uploaded_at"), F.col("length").alias("size_bytes"))
     ids = meta.select("path", "file_id")
-    decoded = (binary.load(folder).select("path", "content").mapInPandas(_decoder(encoding), _DECODED)
+    whole = binary.option("pathGlobFilter", "*.{[cC][sS][vV],[xX][lL][sS][xXmM]}") if in_splits else binary
+    decoded = (whole.load(folder).select("path", "content").mapInPandas(_decoder(encoding), _DECODED)
                .join(ids, "path", "inner"))
     headers = decoded.where(F.col("kind") == "header").select("file_id", "header")
     reader = reader_of(F.col("file_name"))
@@ -100,7 +125,11 @@ def read_upload_folder(spark: SparkSession, folder: str, batch_id: str | None =
         F.when(reader == "tabular", F.col("header")).alias("header"), "uploaded_at", "size_bytes")
     rows = decoded.where(F.col("kind") == "row").select(
         (F.shiftleft(F.col("file_id"), 32) + F.col("row_no")).alias("row_id"), "file_id", "row_no", "cells")
-    vouchers = decoded.where(F.col("kind") == "voucher").select(
+    if in_splits:
+        found = voucher_fragments(spark, folder).withColumnRenamed("path", "address").join(meta.select("address", "file_id"), "address")
+    else:
+        found = decoded.where(F.col("kind") == "voucher")
+    vouchers = found.select(
         (F.shiftleft(F.col("file_id"), 32) + F.col("seq")).alias("vch_id"), "file_id", "seq", "fragment")
     return files, rows, vouchers
 
