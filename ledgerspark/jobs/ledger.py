@@ -15,7 +15,7 @@ from ledgerspark.config import (EXPENSE_KEYWORDS, JOURNAL_KEYWORDS, LEDGER_PACK_
 from ledgerspark.functions.dates import date_month_first
 from ledgerspark.functions.text import any_column_contains, contains_any
 from ledgerspark.jobs import xml
-from ledgerspark.operators import audit, checks, reviews, summaries
+from ledgerspark.operators import accounts, audit, checks, reviews, summaries
 from ledgerspark.operators.conform import conform_ledger, with_party_headers
 from ledgerspark.operators.ordering import in_stored_order, with_piece, with_position
 from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, build_ledger,
@@ -25,6 +25,7 @@ from ledgerspark.operators.standardize import union_sources as stack_sources
 from ledgerspark.plans.ledger_pack import ledger_reports, run_batch_packs, run_ledger_pack
 from ledgerspark.plans.batch_table import BatchTable
 from ledgerspark.plans.materialize import kept_current, materialized
+from ledgerspark.plans.monthly_refresh import refresh
 from ledgerspark.session import new_work_dir
 from ledgerspark.sinks.packs import write_report_pack as write_pack
 from ledgerspark.sources.exports import cells, classify_files, rejected_files
@@ -312,6 +313,36 @@ def trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.trial_balance(_signed_lines(spark, tables_dir), ExportTables(spark, tables_dir).files.select("file_id", "company"))
 
 
+def _company_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    companies = ExportTables(spark, tables_dir).files.select("file_id", "company")
+    return _signed_lines(spark, tables_dir).join(companies, "file_id")
+
+
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line with the balance of its company's ledger after it."""
+    return accounts.account_statement(_company_lines(spark, tables_dir))
+
+
+def aged_receivables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each party owes each company at the year's end, by age."""
+    return accounts.aged_receivables(_company_lines(spark, tables_dir))
+
+
+def gst_monthly_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax that each company owes by month and component."""
+    return accounts.gst_monthly_return(_company_lines(spark, tables_dir))
+
+
+def monetary_unit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The auditors' sample: one line for each million rupees booked by a company."""
+    return accounts.monetary_unit_sample(_company_lines(spark, tables_dir))
+
+
+def refresh_ledger_monthly(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Add the files of each month of upload to the ledger table kept at ``ledger_dir``; return the log of runs."""
+    return refresh(ExportTables(spark, tables_dir), ledger_dir or new_work_dir(spark, "monthly-ledger"))
+
+
 def party_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Party names that are booked under several spellings."""
     return checks.party_name_variants(ledger_lines(spark, tables_dir))

@@ -106,12 +106,17 @@ def bring_up_to_date(table: BatchTable, tables_dir: str, contents: tuple[str, ..
             changed = changed.union(spark.read.schema(tables.table(name).schema).parquet(*added).select("file_id"))
     changed = files.join(changed.distinct(), "file_id", "left_semi").checkpoint(eager=True)  # read many times below
     gone = held.join(files, "file_id", "left_anti").select("file_id")
-    ends = changed.agg(F.min("file_id"), F.max("file_id")).first()
+    table.write(changed, build(tables.narrowed(of_files(changed))), gone=gone, note=parts)
 
-    def own(df: DataFrame) -> DataFrame:  # the range lets Parquet skip what older files wrote
-        return df.where(F.col("file_id").between(*map(F.lit, ends))).join(changed.select("file_id"), "file_id", "left_semi")
 
-    table.write(changed, build(tables.narrowed(own)), gone=gone, note=parts)
+def of_files(files: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A cut of any table with a file_id down to ``files``, which is read more than once."""
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+
+    def own(df: DataFrame) -> DataFrame:  # the range lets Parquet skip what other files wrote
+        return df.where(F.col("file_id").between(F.lit(first), F.lit(last))).join(files.select("file_id"), "file_id", "left_semi")
+
+    return own
 
 
 def written_once(spark: SparkSession, tables_dir: str, kind: str, inputs: tuple[str, ...],
