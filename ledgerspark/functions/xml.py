@@ -36,9 +36,11 @@ def _reference_allowed(ref: Column) -> Column:
 
 
 def sanitize_xml(text: Column) -> Column:
-    """Delete disallowed numeric references, then disallowed literal characters."""
-    refs = F.regexp_extract_all(text, F.lit(NUMERIC_REFERENCE), 0)
-    bad = F.filter(refs, lambda r: ~_reference_allowed(r))
-    without_refs = F.aggregate(bad, text, lambda acc, r: F.replace(acc, r, F.lit("")))
-    return F.regexp_replace(without_refs, _DISALLOWED_LITERAL, "")
+    """Delete disallowed numeric references in one pass, then disallowed literal characters.
 
+    What stands around a deleted reference is not read again, even if it forms another one.
+    """
+    refs = F.regexp_extract_all(text, F.lit(NUMERIC_REFERENCE), 0)
+    between = F.split(text, NUMERIC_REFERENCE, -1)
+    kept = F.zip_with(between, refs, lambda t, ref: F.concat(t, F.when(_reference_allowed(ref), ref).otherwise("")))
+    return F.regexp_replace(F.array_join(kept, ""), _DISALLOWED_LITERAL, "")

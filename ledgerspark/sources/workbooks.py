@@ -19,6 +19,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,8 @@ def _number_text(text: str, is_date: bool, from_1904: bool) -> str:
             # The 1900 system counts a 29 February 1900 that never was.
             start = date(1904, 1, 1) if from_1904 else date(1899, 12, 30) if days >= 60 else date(1899, 12, 31)
             return (start + timedelta(days)).isoformat()
-        return str(int(number)) if number.is_integer() and abs(number) < 1e15 else text
+        # Read exactly: a double no longer tells large numbers from their neighbours.
+        return str(int(exact)) if number.is_integer() and (exact := Decimal(text)) == exact.to_integral_value() else text
     except (ValueError, OverflowError):
         return text
 

@@ -72,6 +72,6 @@ def test_text_helpers(spark):
 def test_sanitize_xml(spark):
     # Made-up fragments with forbidden references and control characters.
     texts = ["<A>&#4; Lot &#65;</A>", "<A>&#x1F;x&#x1f600;&#1F;&#xD7FF;&#9;</A>", "<A>a\u0007b\U0001F600c</A>",
-             "<A>plain &amp; text</A>"]
+             "<A>plain &amp; text</A>", "&#&#1;2; &#2;", "&#1;&#1;", "", None]
     assert one_column(spark, texts, sanitize_xml) == [
-        "<A> Lot &#65;</A>", "<A>x&#x1f600;&#xD7FF;&#9;</A>", "<A>abc</A>", "<A>plain &amp; text</A>"]
+        "<A> Lot &#65;</A>", "<A>x&#x1f600;&#xD7FF;&#9;</A>", "<A>abc</A>", "<A>plain &amp; text</A>", "&#2; ", "", "", None]

@@ -3,7 +3,7 @@ import os
 import tempfile
 import zipfile
 
-from ledgerspark.sources.workbooks import column_index, first_sheet_rows, read_workbooks
+from ledgerspark.sources.workbooks import _number_text, column_index, first_sheet_rows, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -35,6 +35,12 @@ def tiny_workbook() -> bytes:
     return buf.getvalue()
 
 
+def test_whole_numbers_of_any_size_have_no_exponent():
+    texts = ["1.23456789012345E+15", "12345678901234567890", "5.0", "-0", "0.5", "1e999", "nan", "12a", "9007199254740993.5"]
+    assert [_number_text(t, False, False) for t in texts] == [
+        "1234567890123450", "12345678901234567890", "5", "0", "0.5", "1e999", "nan", "12a", "9007199254740993.5"]
+
+
 def test_column_index():
     assert [column_index(r) for r in ("A1", "Z9", "AA10", "AB3")] == [0, 25, 26, 27]
 
