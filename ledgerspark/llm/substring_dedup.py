@@ -200,9 +200,10 @@ def _first_places(segments: DataFrame, window: int) -> DataFrame:
 
 
 def tagged(docs: DataFrame) -> DataFrame:
-    """doc_id, text and a hash of the text, which tells apart the texts that share a doc_id."""
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("tag"))
+    """doc_id, text and tag: a hash of the text where rows share a doc_id, otherwise 0, which takes next to no room."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    shared = stored(rows.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    return rows.join(shared, "doc_id", "left").select("doc_id", "text", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("tag"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -221,8 +222,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     places = _first_places(contents.repartition(int(shards), "route").select("segment", "doc_id", "tag", "start", "words"), window)
 
     def earlier(i: Column) -> Column:
-        first = F.struct(F.get("docs", i).alias("doc_id"), F.get("tags", i).alias("tag"), F.get("starts", i).alias("start"))
-        return first < F.struct("doc_id", "tag", (F.col("start") + i).alias("start"))
+        doc, tag, start = F.get("docs", i), F.get("tags", i), F.get("starts", i)
+        same_text = (doc == F.col("doc_id")) & (tag == F.col("tag"))
+        return (doc < F.col("doc_id")) | (same_text & (start < F.col("start") + i)) | ((doc == F.col("doc_id")) & (tag < F.col("tag")))
 
     later = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), earlier)
     repeated = members.select("segment", "doc_id", "tag", "start", "windows").join(places, "segment").select(

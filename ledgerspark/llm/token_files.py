@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -189,6 +190,12 @@ class ChunkIds(dict):
         return b"".join(map(self.__getitem__, self.CHUNKS.findall(text)))
 
 
+@cache
+def chunk_ids(tokenizer_file: str) -> ChunkIds:
+    """Kept by each Python worker from one task to the next."""
+    return ChunkIds(tokenizer_file)
+
+
 # ------------------------------------------------------------ writing, reading
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = 0,
@@ -213,7 +220,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str | None = None
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, part = ChunkIds(tokenizer_file), TaskContext.get().partitionId()
+        chunks, part = chunk_ids(tokenizer_file), TaskContext.get().partitionId()
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}.bin"
         store, name = opened(path)
         store.create_dir(name.rpartition("/")[0])
@@ -253,7 +260,7 @@ def read_tokens(groups: DataFrame) -> DataFrame:
     so a large file is shared by many tasks. One number for each file passes through
     the driver, to tell how many ids lie before it.
     """
-    totals = sorted(groups.groupBy("part").agg(F.sum("ids").alias("ids")).collect())
+    totals = sorted(groups.groupBy("part").agg(F.sum("ids").alias("ids"), F.count("*").alias("groups")).collect())
     before = groups.sparkSession.createDataFrame(pa.table({
         "part": pa.array([r["part"] for r in totals], pa.int32()),
         "before": pa.array(list(accumulate((r["ids"] for r in totals), initial=0))[:-1], pa.int64())}))
@@ -277,7 +284,8 @@ def read_tokens(groups: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TOKENS)], schema=TOKENS)
 
-    return placed.repartition("path", "at").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # As many partitions as groups: told no number, Spark would merge these few small rows into one task.
+    return placed.repartition(sum(r["groups"] for r in totals) or 1, "path", "at").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
