@@ -17,18 +17,28 @@ from ledgerspark.llm.common import table
 
 RUN_LINES = 2
 LONG_LINE_WORDS = 50
+BLANKS = " \t\r\f\v"
 
 
 def lines_of(text: Column) -> Column:
     """The lines of a text that hold more than white space."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line) != "")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "")
+
+
+def text_key(text: Column) -> Column:
+    """Tells apart different texts under one doc_id."""
+    return F.xxhash64(text.cast("string"))
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
-    """(doc_id, line) of every line to remove; see :func:`without_repeated_lines`."""
-    trimmed = F.transform(lines_of(F.col("text").cast("string")), lambda line: F.trim(line))
+    """(doc_id, text_key, line) of every line to remove; see :func:`without_repeated_lines`.
+
+    Lines are compared by two 64-bit hashes, of which the first also serves as fingerprint.
+    """
+    trimmed = F.transform(lines_of(F.col("text").cast("string")), lambda line: F.trim(line, F.lit(BLANKS)))
     hashed = docs.select(
-        "doc_id", F.transform(trimmed, lambda x: F.xxhash64(x)).alias("hashes"),
+        "doc_id", text_key(F.col("text")).alias("text_key"), F.transform(trimmed, lambda x: F.xxhash64(x)).alias("hashes"),
+        F.transform(trimmed, lambda x: F.xxhash64(F.lit(1), x)).alias("checks"),
         F.transform(trimmed, lambda x: F.size(F.split(x, "\\s+")) >= long_line_words).alias("long")).where(F.size("hashes") > 0)
     size = F.size("hashes")
 
@@ -36,18 +46,19 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
         own = F.slice("hashes", start + 1, length)
         least = F.array_min(own)
         return F.struct(start.alias("start"), F.size(own).alias("length"), least.alias("fingerprint"),
-                        (start + F.array_position(own, least)).alias("at"), F.xxhash64(own).alias("run"))
+                        (start + F.array_position(own, least)).alias("at"), F.xxhash64(own).alias("run"),
+                        F.xxhash64(F.slice("checks", start + 1, length)).alias("check"))
 
     runs = F.transform(F.sequence(F.lit(0), F.greatest(size - run_lines, F.lit(0))), lambda i: window(i, run_lines))
     alone = F.transform(F.filter(F.sequence(F.lit(0), size - 1), lambda i: F.get("long", i) & (size > 1)), lambda i: window(i, 1))
-    windows = hashed.select("doc_id", F.inline(F.concat(runs, alone)))
-    place = F.struct("doc_id", "start")
-    chosen = F.struct("doc_id", "at")
+    windows = hashed.select("doc_id", "text_key", F.inline(F.concat(runs, alone)))
+    place = F.struct("doc_id", "text_key", "start")
+    chosen = F.struct("doc_id", "text_key", "at")
     shared = windows.groupBy("fingerprint").agg(F.min(chosen).alias("a"), F.max(chosen).alias("b")).where("a != b").select("fingerprint")
     found = windows.join(shared, "fingerprint", "left_semi")
-    first = found.groupBy("run", "length").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = found.join(first, ["run", "length"]).where(place > F.col("first"))
-    return later.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")).distinct()
+    first = found.groupBy("run", "check", "length").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = found.join(first, ["run", "check", "length"]).where(place > F.col("first"))
+    return later.select("doc_id", "text_key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
@@ -56,14 +67,16 @@ def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_lin
     A line goes when it lies in a run of ``run_lines`` lines that also stands
     earlier (in a smaller doc_id, or higher up in the same text), or when it
     has ``long_line_words`` words and stands earlier itself. A text with fewer
-    lines is one run. Lines are compared without outer blanks; lines of white
-    space alone don't count and don't interrupt a run. A text that loses
+    lines is one run. Lines are compared without outer blanks, tabs and
+    carriage returns; lines of these alone don't count and don't interrupt a run. A text that loses
     nothing stays as it is; one that loses all its lines goes with its row.
     Null and blank texts stay. Column n_chars, if there is one, is updated;
-    all others stay. Rows that repeat a doc_id lose the same lines. Rows
-    without one lose nothing, and what they hold counts as standing first.
+    all others stay. Rows that repeat a doc_id and its text lose the same lines;
+    different texts under one doc_id stand one after the other. Rows
+    without a doc_id lose nothing, and what they hold counts as standing first.
     """
-    removed = repeated_lines(docs, run_lines, long_line_words).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("_removed"))
+    removed = repeated_lines(docs, run_lines, long_line_words).groupBy("doc_id", F.col("text_key").alias("_text_key")).agg(
+        F.sort_array(F.collect_list("line")).alias("_removed"))
     lines, gone = lines_of(F.col("text").cast("string")), F.col("_removed")
 
     def between(i: Column) -> Column:  # the lines kept after the i-th removed one, up to the next
@@ -71,7 +84,7 @@ def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_lin
         end = F.coalesce(F.get(gone, i), F.size("_lines"))
         return F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0)))
 
-    joined = docs.join(removed, "doc_id", "left").withColumn("_lines", F.when(gone.isNotNull(), lines))
+    joined = docs.withColumn("_text_key", text_key(F.col("text"))).join(removed, ["doc_id", "_text_key"], "left").withColumn("_lines", F.when(gone.isNotNull(), lines))
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), between))
     text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     out = joined.where(gone.isNull() | (F.size("_lines") > F.size(gone))).withColumn("text", text)

@@ -1,14 +1,14 @@
 import pytest
 
-from ledgerspark.llm.line_dedup import without_repeated_lines
+from ledgerspark.llm.line_dedup import BLANKS, without_repeated_lines
 
 
 def by_hand(texts, run, long):
     """Remove lines that lie in a repeated run, comparing every run with all earlier ones."""
     seen, gone, lines = set(), {}, {}
     for doc_id, text in sorted(texts):
-        own = lines[doc_id] = [x for x in (text or "").split("\n") if x.strip(" ")]
-        keys = [x.strip(" ") for x in own]
+        own = lines[doc_id] = [x for x in (text or "").split("\n") if x.strip(BLANKS)]
+        keys = [x.strip(BLANKS) for x in own]
         windows = [(i, tuple(keys[i:i + run])) for i in range(max(1, len(keys) - run + 1))] if keys else []
         windows += [(i, (k,)) for i, k in enumerate(keys) if len(k.split()) >= long and len(keys) > 1]
         gone[doc_id] = set()
@@ -40,5 +40,17 @@ def test_rows_without_an_id_lose_nothing(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in rows) == [(0, "a\nb\nc"), (0, "a\nb\nd"), (1, "x"), (2, "x\ny")]
 
 
+def test_different_texts_under_one_id(spark):
+    rows = [(1, "a\nb\nc"), (1, "p\nq\nr\ns"), (1, "p\nq\nr\ns"), (2, "x\nq\nr"), (3, "only\nhere")]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [*sorted(rows[:3]), (2, "x"), (3, "only\nhere")]
+
+
+def test_line_ends_and_tabs_do_not_matter(spark):
+    rows = [(1, "one\ntwo\nthree"), (2, "new\r\none\r\n\t\r\n\ttwo\r\nthree\r\n"), (3, "x\n\t\ny"), (4, "z\n\t\nw")]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {1: rows[0][1], 2: "new\r", 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_no_documents(no_docs):
     assert without_repeated_lines(no_docs).count() == 0
