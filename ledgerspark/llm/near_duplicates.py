@@ -29,7 +29,7 @@ DEPTH = 12
 RECALL = 0.999
 BLOCK = 1000  # documents of a group that one task compares with as many others
 CACHED_WORDS = 500_000
-SKETCH = "doc_id long, grams binary, keys array<long>"
+SKETCH = "doc_id long, tag long, grams binary, keys array<long>"
 
 
 def shared_depth(similarity: float, trees: int, depth: int, recall: float) -> int:
@@ -86,9 +86,16 @@ def sketches(docs: DataFrame, n: int, similarity: float, trees: int, depth: int,
                 nodes = low.reshape(trees, used)
                 keys.append([xxhash.xxh3_64_intdigest(node.tobytes(), seed=t) - 2 ** 63 for t, node in enumerate(nodes)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "grams", "keys"])
+                [batch.column(0), batch.column(2), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "tag", "grams", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SKETCH)
+    return tagged(docs).mapInArrow(run, SKETCH)
+
+
+def tagged(docs: DataFrame) -> DataFrame:
+    """doc_id, text and tag, a hash of the text that tells apart different texts under one doc_id."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("tag"))
 
 
 def similar(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -125,7 +132,8 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: float = SIMILAR
     smallest doc_id of the documents it is linked to, directly or through
     others, or its own. Texts without words are linked to none. Repeated rows
     count as copies of each other. A text that no row with a doc_id has is
-    linked to its copies only. Columns other than doc_id and text are ignored;
+    linked to its copies only. Different texts under one doc_id are documents
+    of their own, with a row each. Columns other than doc_id and text are ignored;
     an empty table gives no rows.
 
     Texts with equal n-grams are compared once, whatever their number. Groups
@@ -133,31 +141,39 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: float = SIMILAR
     blocks in a task of its own, so no task holds a whole group and no pair
     becomes a row.
     """
+    return _classified(docs, n, similarity, trees, depth, recall).select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"), "links")
+
+
+def _classified(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH,
+                recall: float = RECALL) -> DataFrame:
+    """doc_id, tag, links, and the doc_id and tag of the first document of the class (null for texts without words)."""
     sketched = stored(sketches(docs, n, similarity, trees, depth, recall), "sketches")
-    texts = sketched.where("grams is not null").groupBy("grams").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    texts = stored(texts, "texts")
-    nodes = (sketched.join(texts.select("grams", F.col("id").alias("doc_id")), ["grams", "doc_id"], "left_semi")
-             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.explode("keys").alias("node")))
+    texts = sketched.where("grams is not null").groupBy("grams").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "tag"))).alias("own"), F.count("*").alias("copies"))
+    texts = stored(texts.select("grams", "own.doc_id", "own.tag", "copies", F.monotonically_increasing_id().alias("id")), "texts")
+    nodes = (sketched.join(texts.select("grams", "doc_id", "tag", "id"), ["grams", "doc_id", "tag"])
+             .dropDuplicates(["id"]).select("id", F.explode("keys").alias("node")))
     first = nodes.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("node", "first")
     met = components(nodes.join(first, "node").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    verified = _verified(docs, met.join(texts.select("id", "copies"), "id"), n, similarity)
+    verified = _verified(docs, met.join(texts.select("id", "doc_id", "tag", "copies"), "id"), n, similarity)
     linked = verified.where("other is null").groupBy("id").agg(F.sum("links").alias("links"))
     classes = components(verified.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
-    per_text = texts.join(linked, "id", "left").join(classes, "id", "left").select(
-        "grams", F.coalesce("root", "id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    return sketched.join(per_text, "grams", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+    own = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "tag"))
+    firsts = texts.join(classes, "id").groupBy("root").agg(F.min(own).alias("first"))
+    per_text = texts.join(linked, "id", "left").join(classes.join(firsts, "root").select("id", "first"), "id", "left").select(
+        "grams", F.coalesce("first", own).alias("first"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    return sketched.join(per_text, "grams", "left").select("doc_id", "tag", "first", F.coalesce("links", F.lit(0)).cast("long").alias("links"))
 
 
 def _verified(docs: DataFrame, met: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Verify all pairs within each group of ``met`` (id, root, copies).
+    """Verify all pairs within each group of ``met`` (id, root, copies, and the doc_id and tag that have the text).
 
     Rows with ``other`` are links that join the similar texts of a block;
     those without have the number of documents that a text is similar to.
     """
     sizes = met.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (met.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-               .join(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).dropDuplicates(["id"]), "id"))
+               .join(tagged(docs).dropDuplicates(["doc_id", "tag"]), ["doc_id", "tag"]))
     # Block i meets block j >= i in the task (root, i, j), so a member goes to as many tasks as its group has blocks.
     pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "id", "copies", "text")
@@ -203,6 +219,9 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest doc_id; all columns stay. Rows without a doc_id are kept."""
-    others = near_duplicates(docs).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class, that with the smallest doc_id; all columns stay.
+
+    Rows without a doc_id are kept, and so are rows that repeat both doc_id and text of one that stays.
+    """
+    others = _classified(docs).where("first.doc_id != doc_id or first.tag != tag").select("doc_id", F.col("tag").alias("_tag")).distinct()
+    return docs.withColumn("_tag", F.xxhash64(F.col("text").cast("string"))).join(others, ["doc_id", "_tag"], "left_anti").select(docs.columns)

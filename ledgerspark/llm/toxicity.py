@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,6 @@ STRONG_RATIO = 20  # toxic uses of an entry to others, from which one use says m
 WEAK_RATIO = 4  # and from which many uses do
 LEAST_EVIDENCE = 6  # words of toxic documents an entry must match; chance alone seldom puts so many in toxic ones only
 COMMON_SHARE = 0.02  # of the toxic documents: a term as frequent as this is an entry in any case
-MOST_ENTRIES = 500
-MOST_CANDIDATES = 20_000
 CONTEXT_WORDS = 25
 THRESHOLD = 0.3
 CACHED_WORDS = 500_000
@@ -182,16 +181,19 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, text) with a score from 0 to 1; empty and null texts get that of a text without hits."""
+        return docs.select(F.col("doc_id").cast("long"), self.score_of(F.col("text")).alias("score"))
+
+    def score_of(self, text: Column) -> Column:
+        """The score of a column of texts."""
         model = self
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             matches = Matches(model.entries, model.weak)
-            for batch in batches:
-                x = np.array([features(t.as_py(), matches) for t in batch.column(1)]).reshape(-1, len(PRIOR))
-                score = 1 / (1 + np.exp(-(x @ np.array(model.weights) + model.bias)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["doc_id", "score"])
+            for texts in batches:
+                x = np.array([features(t, matches) for t in texts]).reshape(-1, len(PRIOR))
+                yield pd.Series(1 / (1 + np.exp(-(x @ np.array(model.weights) + model.bias))))
 
-        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+        return F.pandas_udf(run, "double")(text.cast("string"))
 
 
 def terms_of(text: str | None) -> Counter:
@@ -228,7 +230,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     candidates = (sample.mapInArrow(counted, "term string, toxic long, clean long").groupBy("term")
                   .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                   .where((F.col("toxic") >= LEAST_EVIDENCE) & (F.col("toxic") >= WEAK_RATIO * F.col("clean")))
-                  .orderBy(F.desc("toxic"), "term").limit(MOST_CANDIDATES).collect())
+                  .collect())  # there are as many as the bounded sample has evidence for
     strong = {r["term"] for r in candidates if r["toxic"] >= STRONG_RATIO * r["clean"]}
     entries = _covering({r["term"] for r in candidates}, sample)
     prior = ToxicityModel([e for e in entries if e in strong], [e for e in entries if e not in strong])
@@ -265,7 +267,7 @@ def _covering(candidates: set[str], sample: DataFrame) -> list[str]:
             where.setdefault(term, {})[i] = words
     entries: list[str] = []
     left = dict(where)
-    while left and len(entries) < MOST_ENTRIES:
+    while left:
         # A stem that several words of a text share says more than one that a single word happens to have.
         best = max(left, key=lambda t: (len(left[t]), sum(left[t].values()), len(t), t))
         covered = set(left[best])
@@ -276,7 +278,7 @@ def _covering(candidates: set[str], sample: DataFrame) -> list[str]:
             continue
         left = {t: rest for t, own in left.items() if (rest := {i: n for i, n in own.items() if i not in covered})}
     for term in sorted(where, key=lambda t: (-len(where[t]), t)):  # frequent ones that the cover could do without
-        if len(where[term]) < max(LEAST_EVIDENCE, COMMON_SHARE * len(docs)) or len(entries) >= MOST_ENTRIES:
+        if len(where[term]) < max(LEAST_EVIDENCE, COMMON_SHARE * len(docs)):
             break
         if not any(term == e or e.endswith("*") and term.startswith(e[:-1]) or term.endswith("*") and e.startswith(term[:-1])
                    for e in entries):
@@ -310,7 +312,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those scored as toxic; all columns stay. Rows without a doc_id are kept."""
+    """``docs`` without the rows whose text is scored as toxic; all columns stay. Each row is judged by its own text."""
     model = learn(docs, labels.where(~is_held_out(F.col("doc_id"))))
-    bad = model.score(docs).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(model.score_of(F.col("text")) < THRESHOLD)
