@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import stored, table
+from ledgerspark.llm.common import stored, table, tagged
 from ledgerspark.llm.components import components
 
 WORDS = 5
@@ -92,12 +92,6 @@ def sketches(docs: DataFrame, n: int, similarity: float, trees: int, depth: int,
     return tagged(docs).mapInArrow(run, SKETCH)
 
 
-def tagged(docs: DataFrame) -> DataFrame:
-    """doc_id, text and tag, a hash of the text that tells apart different texts under one doc_id."""
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("tag"))
-
-
 def similar(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which of ``a`` and ``b`` have at least the given Jaccard similarity, from the exact number of shared n-grams."""
     sizes = [np.array([len(x) for x in side]) for side in (a, b)]

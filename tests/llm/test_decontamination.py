@@ -32,9 +32,9 @@ def items(made_up):
             (7, "word " * 40), (8, "not, to be found"), (9, long[20])]
 
 
-@pytest.mark.parametrize("block_bytes", [4 << 20, 100])
-def test_hits_and_items_are_those_found_by_hand(spark, made_up, docs, items, block_bytes, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize("shard_words", [decontamination.SHARD_WORDS, 100])
+def test_hits_and_items_are_those_found_by_hand(spark, made_up, docs, items, shard_words, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", shard_words)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in find_matches(docs, benchmark, 6).collect()}
     assert found == by_hand(made_up, items, 6)
@@ -56,3 +56,10 @@ def test_contaminated_documents_go(spark, docs, no_docs, items):
     assert {r["doc_id"] for r in left.collect()} == clean and 0 < len(clean) < len(found)
     assert find_matches(no_docs, benchmark).count() == 0
     assert without_contaminated(docs, benchmark.where("false")).count() == docs.count()
+
+
+def test_different_texts_under_one_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "other words"), (2, "a b c d"), (None, "a b c d e f")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("x", "a b c d e f")], "item_id string, text string")
+    assert sorted(r["n_hit"] for r in find_matches(docs, benchmark).collect()) == [0, 0, 6, 6]
+    assert sorted(r["text"] for r in without_contaminated(docs, benchmark).collect()) == ["a b c d", "a b c d e f", "other words"]
