@@ -27,6 +27,12 @@ def turns_of(conversations: DataFrame) -> DataFrame:
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
 
 
+def up_to_last_answer(turns: DataFrame) -> DataFrame:
+    """``turns`` without what follows the last assistant's turn; conversations without one are left out."""
+    last = turns.where("role = 'assistant'").groupBy("pair_id").agg(F.max("turn").alias("last"))
+    return turns.join(last, "pair_id").where("turn <= last").drop("last")
+
+
 def format_preferences(chosen: DataFrame, rejected: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Rendered turns of all pairs of ``chosen`` and ``rejected`` conversations (pair_id, turn, role, text).
 
@@ -35,19 +41,23 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, tokenizer_file: s
     prompt and then of one completion, in the order of turn, role and text.
     The longest common prefix of both conversations is the prompt, with a mask
     of zeros; the mask is 1 for the text and end of an assistant's turn in a
-    completion. Equal conversations have no completions. Only pairs that both
-    tables have are returned. Several different rows for one turn all belong
+    completion. Conversations end with their last assistant's turn, and where one
+    is the beginning of the other, the prompt stops before that turn, so that every
+    completion has something to learn. Equal conversations have no completions.
+    Only pairs with an assistant's turn in both tables are returned. Several different rows for one turn all belong
     to it. Turns are handled one by one, so a conversation can have any length.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    sides = {"chosen": turns_of(chosen), "rejected": turns_of(rejected)}
+    sides = {"chosen": up_to_last_answer(turns_of(chosen)), "rejected": up_to_last_answer(turns_of(rejected))}
     content = [side.groupBy("pair_id", "turn").agg(
         F.sum(F.xxhash64("role", "text").cast("decimal(20,0)")).alias(name), F.count("*").alias(f"{name}_rows"))
         for name, side in sides.items()]
     different = ~(F.col("chosen").eqNullSafe(F.col("rejected")) & F.col("chosen_rows").eqNullSafe(F.col("rejected_rows")))
     prefixes = (content[0].join(content[1], ["pair_id", "turn"], "full").groupBy("pair_id")
-                .agg(F.min(F.when(different, F.col("turn"))).alias("first_difference"),
-                     F.count("chosen").alias("a"), F.count("rejected").alias("b")).where("a > 0 and b > 0").drop("a", "b"))
+                .agg(F.min(F.when(different, F.col("turn"))).alias("difference"), *[
+                    F.max(F.when(F.col(name).isNotNull(), F.col("turn"))).alias(f"{name}_end") for name in sides])
+                .where("chosen_end is not null and rejected_end is not null")
+                .select("pair_id", F.when(F.col("difference").isNotNull(), F.least("difference", "chosen_end", "rejected_end")).alias("first_difference")))
     in_prompt = F.col("first_difference").isNull() | (F.col("turn") < F.col("first_difference"))
     rows = [side.join(prefixes, "pair_id").withColumn("part", F.when(in_prompt, "prompt").otherwise(name)) for name, side in sides.items()]
     parts = rows[0].unionByName(rows[1].where("part != 'prompt'")).select("pair_id", "part", "turn", "role", "text")

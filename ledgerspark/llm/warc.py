@@ -33,10 +33,13 @@ CHUNK_BYTES = 16 << 10  # given to the decompressor at once
 RANGE_BYTES = 16 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                     ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
-RECORDS_SQL = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-               "payload binary")
+KINDS = ("response", "revisit", "resource")  # records of pages; all others describe the crawl
+
+RECORDS = pa.schema([("page_id", pa.int64()), ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()),
+                     ("refers_to", pa.int64()), ("refers_to_id", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                     ("payload", pa.binary())])
+RECORDS_SQL = ("page_id long, record_id string, url string, record_type string, refers_to long, refers_to_id string, payload_bytes long, "
+               "payload_digest string, payload binary")
 
 
 def digest(payload: bytes) -> str:
@@ -59,19 +62,47 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return packer.compress("\r\n".join(head).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def parsed(data: bytes) -> tuple:
-    """The columns of RECORDS from a decompressed record."""
+def headers(head: bytes) -> dict[str, str]:
+    """Header fields after the first line, by their lower-case names."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body sent in chunks as one piece; one that isn't whole or not in chunks stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + n])
+        at = size.end() + n + 2
+    return body
+
+
+def parsed(data: bytes) -> tuple | None:
+    """The columns of RECORDS from a decompressed record; None for one that holds no page."""
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?im)^content-length: *(\d+)", http)[1])
-    number = lambda name: int(n) if (n := fields.get(name, "").strip("<>").rpartition(":")[2]) else None
-    kind, said = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if kind == "response" and (len(payload) != size or digest(payload) != said):
-        raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
-    return (number("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, number("WARC-Refers-To"), size, said,
-            payload if kind == "response" else None)
+    fields = headers(head)
+    kind = fields.get("warc-type", "").lower()
+    if kind not in KINDS:
+        return None
+    length = int(fields["content-length"])
+    http, body = {}, rest[:length]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        top, _, body = body.partition(b"\r\n\r\n")
+        http = headers(top)
+    payload = unchunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    name, _, said = fields.get("warc-payload-digest", "").rpartition(":")
+    own = None if kind == "revisit" else digest(payload)
+    comparable = own and name.lower() == "sha1" and len(said) == len(own) and "warc-truncated" not in fields
+    if len(rest) < length or comparable and said.upper() not in (own, digest(body)):  # some crawlers sum up the chunks
+        raise ValueError(f"record {fields.get('warc-record-id')} is damaged")
+    size = len(payload) if own else int(n) if (n := http.get("content-length", "")).isdecimal() else None
+    ids = [fields.get(f, "").strip("<>") or None for f in ("warc-record-id", "warc-refers-to")]
+    numbers = [int(n[1]) if (n := re.fullmatch(r"urn:page:(-?\d+)", i or "")) else None for i in ids]
+    return (numbers[0], ids[0], fields.get("warc-target-uri", "").strip("<>") or None, kind, numbers[1], ids[1], size, own or said or None,
+            payload if own else None)
 
 
 def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0) -> DataFrame:
@@ -141,7 +172,8 @@ def records_of(path: str, start: int, end: int) -> Iterator[tuple]:
             if content is None:
                 at += 1
                 continue
-            yield parsed(content)
+            if (row := parsed(content)) is not None:
+                yield row
             at = after
 
 
@@ -165,7 +197,14 @@ def decoded(read: Callable[[int], bytes], at: int) -> tuple[bytes | None, int]:
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of ``archives`` (path, bytes), read in ranges of ``range_bytes``.
+    """The pages in ``archives`` (path, bytes), read in ranges of ``range_bytes``.
+
+    Archives of other programs are read too, if each record is a gzip member of its own, as
+    usual. There is a row for each response, revisit and resource; other records, such as
+    warcinfo, request and metadata, are passed over. ``page_id`` and ``refers_to`` are null where
+    record ids aren't those that :func:`write_archives` gives; ``record_id`` and ``refers_to_id``
+    have them as text. A payload sent in chunks is put together; its digest is
+    worked out where the record has none. What a revisit doesn't say is null.
 
     Bytes that are no WARC record, such as a cut or damaged member, are passed
     over; a record whose payload doesn't match its digest raises an error.
