@@ -10,6 +10,9 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,16 @@ LONG_LINE_WORDS = 50
 BLANKS = " \t\r\f\v"
 
 
+def by_blanks(text: Column, make: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """What ``make`` gives with a function that trims a line. Texts without tabs and the like get Spark's much faster trim of spaces."""
+    other = reduce(Column.__or__, [F.contains(text, F.lit(blank)) for blank in BLANKS[1:]])
+    return F.when(other, make(lambda line: F.trim(line, F.lit(BLANKS)))).otherwise(make(lambda line: F.trim(line)))
+
+
 def lines_of(text: Column) -> Column:
     """The lines of a text that hold more than white space."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "")
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return by_blanks(text, lambda trim: F.filter(lines, lambda line: trim(line) != ""))
 
 
 def text_key(text: Column) -> Column:
@@ -35,11 +45,13 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
 
     Lines are compared by two 64-bit hashes, of which the first also serves as fingerprint.
     """
-    trimmed = F.transform(lines_of(F.col("text").cast("string")), lambda line: F.trim(line, F.lit(BLANKS)))
-    hashed = docs.select(
-        "doc_id", text_key(F.col("text")).alias("text_key"), F.transform(trimmed, lambda x: F.xxhash64(x)).alias("hashes"),
-        F.transform(trimmed, lambda x: F.xxhash64(F.lit(1), x)).alias("checks"),
-        F.transform(trimmed, lambda x: F.size(F.split(x, "\\s+")) >= long_line_words).alias("long")).where(F.size("hashes") > 0)
+    text = F.col("text").cast("string")
+    trimmed = by_blanks(text, lambda trim: F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), trim), lambda line: line != ""))
+    split = docs.select("doc_id", text_key(text).alias("text_key"), trimmed.alias("lines"))  # apart, so that Spark splits each text once
+    hashed = split.select(
+        "doc_id", "text_key", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.transform("lines", lambda x: F.xxhash64(F.lit(1), x)).alias("checks"),
+        F.transform("lines", lambda x: F.size(F.split(x, "\\s+")) >= long_line_words).alias("long"))
     size = F.size("hashes")
 
     def window(start: Column, length: Column | int) -> Column:
@@ -51,7 +63,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
 
     runs = F.transform(F.sequence(F.lit(0), F.greatest(size - run_lines, F.lit(0))), lambda i: window(i, run_lines))
     alone = F.transform(F.filter(F.sequence(F.lit(0), size - 1), lambda i: F.get("long", i) & (size > 1)), lambda i: window(i, 1))
-    windows = hashed.select("doc_id", "text_key", F.inline(F.concat(runs, alone)))
+    windows = hashed.select("doc_id", "text_key", F.inline(F.when(size > 0, F.concat(runs, alone))))  # null has no rows
     place = F.struct("doc_id", "text_key", "start")
     chosen = F.struct("doc_id", "text_key", "at")
     shared = windows.groupBy("fingerprint").agg(F.min(chosen).alias("a"), F.max(chosen).alias("b")).where("a != b").select("fingerprint")
