@@ -22,6 +22,7 @@ from ledgerspark.operators.standardize import (LEDGER_COLUMNS, apply_dr_cr, buil
                                                chronological_order, coerce_amounts, derive_amount_per_row,
                                                xml_raw_lines)
 from ledgerspark.operators.standardize import union_sources as stack_sources
+from ledgerspark.operators.upload_quality import upload_quality
 from ledgerspark.plans.ledger_pack import ledger_reports, run_batch_packs, run_ledger_pack
 from ledgerspark.plans.batch_table import BatchTable
 from ledgerspark.plans.materialize import kept_current, materialized
@@ -343,6 +344,12 @@ def refresh_ledger_monthly(spark: SparkSession, tables_dir: str, ledger_dir: str
     return refresh(ExportTables(spark, tables_dir), ledger_dir or new_work_dir(spark, "monthly-ledger"))
 
 
+def upload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each uploaded file lacks, and how many of its lines are faulty or were misread."""
+    return upload_quality(ExportTables(spark, tables_dir).files, ledger_lines(spark, tables_dir), _conformed(spark, tables_dir),
+                          xml.quarantined_vouchers(spark, tables_dir))
+
+
 def party_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Party names that are booked under several spellings."""
     return checks.party_name_variants(ledger_lines(spark, tables_dir))
