@@ -41,6 +41,9 @@ ROWS_SCHEMA = "row_id long, file_id long, row_no long, cells array<string>"
 LEDGER_SCHEMA = ("file_id long, row_no long, entry_no int, date date, voucher_type string, voucher_no string, ledger string, "
                  "party string, narration string, debit decimal(18,2), credit decimal(18,2), amount decimal(18,2), source_file string")
 VOUCHERS_SCHEMA = "vch_id long, file_id long, seq long, fragment string"
+STAGED_SCHEMA = f"{V.RAW_LINE_SCHEMA}, malformed boolean"
+STAGED_FOLDERS = 100  # that the uploaded files of one epoch are spread over
+VOUCHERS_PER_TASK = 100_000  # of one file
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -81,10 +84,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write ``df`` as the epoch's partition of ``path``, replacing only that partition."""
+def _write_epoch(df: DataFrame, path: str, epoch: int, *folders: str) -> None:
+    """Write ``df`` as the epoch's partition of ``path``, with ``folders`` below it, replacing only that partition."""
     (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(path))
+     .partitionBy("epoch", *folders).parquet(path))
 
 
 def _envelope_schema() -> str:
@@ -143,14 +146,21 @@ def ledger_work(out: str) -> EpochWork:
 
 
 def staging_work(out: str) -> EpochWork:
-    """Parse released vouchers of accepted XML files into raw lines staged by file."""
+    """Parse released vouchers of accepted XML files into raw lines staged by file; quarantine malformed fragments.
+
+    All lines of a file go to one folder of the epoch, so their number doesn't grow with that of the
+    files. Fragments are parsed once: malformed ones are staged as such and copied from there.
+    """
     def work(files: DataFrame, rows: DataFrame, vouchers: DataFrame, epoch: int) -> None:
         xml_files = accepted_files(files, "xml").select("file_id")
-        parsed, bad = V.parse(vouchers.join(xml_files, "file_id", "left_semi"))
-        lines = V.raw_lines(parsed).withColumn("epoch", F.lit(epoch))
-        (lines.withColumn("batch_id", F.col("file_id")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "epoch").parquet(f"{out}/staged"))
-        _write_epoch(bad, f"{out}/quarantine", epoch)
+        lines = V.lines_and_malformed(V.parse(vouchers.join(xml_files, "file_id", "left_semi"))[0])
+        folder = F.pmod(F.xxhash64("file_id"), F.lit(STAGED_FOLDERS)).cast("int")
+        stretch = F.floor(F.col("seq") / VOUCHERS_PER_TASK)  # a very large file is written by several tasks
+        # Streams run without adaptive execution, which a rebalance needs.
+        dealt = lines.withColumn("folder", folder).repartition(STAGED_FOLDERS, "folder", stretch)
+        _write_epoch(dealt, f"{out}/staged", epoch, "folder")
+        bad = _staged(vouchers.sparkSession, out).where((F.col("epoch") == epoch) & F.col("malformed"))
+        _write_epoch(bad.select("vch_id", "file_id", "seq", F.lit("malformed voucher XML").alias("reason")), f"{out}/quarantine", epoch)
     return work
 
 
@@ -171,7 +181,13 @@ def ingested_ledger(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lines").select(*LEDGER_COLUMNS)
 
 
-def staged_lines(spark: SparkSession, out: str) -> DataFrame:
+def _staged(spark: SparkSession, out: str) -> DataFrame:
+    schema = f"{STAGED_SCHEMA}, epoch int, folder int"
     if not _exists(spark, f"{out}/staged"):
-        return spark.createDataFrame([], V.RAW_LINE_SCHEMA)
-    return spark.read.schema(V.RAW_LINE_SCHEMA).parquet(f"{out}/staged")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/staged")
+
+
+def staged_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The raw lines staged so far."""
+    return _staged(spark, out).where("not malformed").select(*V.RAW_LINE_COLUMNS)

@@ -81,3 +81,18 @@ def test_staging_survives_restarts(spark, data_dir):
     want_df, _ = xml_raw_lines(t.files, t.vouchers)
     want = sorted(tuple("" if v is None else str(v) for v in r) for r in want_df.select(*V.RAW_LINE_COLUMNS).collect())
     assert got == want
+
+
+def test_folders_of_staged_lines_do_not_grow_with_the_files(spark, tmp_path):
+    files, out = 3 * S.STAGED_FOLDERS, str(tmp_path / "out")
+    # Vouchers made up for this test: one for each file, the last of them cut off.
+    good = "<VOUCHER><VOUCHERNUMBER>7</VOUCHERNUMBER></VOUCHER>"
+    known = spark.range(files).selectExpr("id as file_id", "'a' as batch_id", "concat(id, '.xml') as file_name", "'xml' as file_kind",
+                                          "cast(null as array<string>) as header")
+    vouchers = spark.range(files).selectExpr("id as vch_id", "id as file_id", "1L as seq", f"if(id = {files - 1}, '<VOUCHER>', '{good}') as fragment")
+    for epoch in (0, 0, 1):  # the first one is replayed
+        S.staging_work(out)(known, None, vouchers.withColumn("vch_id", vouchers.vch_id + 1000 * epoch), epoch)
+    assert S.staged_lines(spark, out).count() == 2 * (files - 1)
+    assert sorted(r.vch_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == [files - 1, files + 999]
+    assert len(list((tmp_path / "out" / "staged").glob("epoch=*/*"))) <= 2 * S.STAGED_FOLDERS
+    assert len(list((tmp_path / "out" / "staged").glob("epoch=*/*/*.parquet"))) <= 2 * S.STAGED_FOLDERS
