@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.config import PREVIEW_ROWS, REGISTER_ALL_SHEETS, REGISTER_SHEETS
@@ -18,6 +18,7 @@ from ledgerspark.functions.text import strip_ws
 from ledgerspark.operators import register as R
 from ledgerspark.plans.ledger_pack import with_group_position
 from ledgerspark.plans.xml_upload import first_rows
+from ledgerspark.session import new_work_dir
 from ledgerspark.sinks.packs import PARALLEL_WRITES
 
 NO_DATA = "no data found after applying filters"
@@ -26,19 +27,29 @@ NO_DATA = "no data found after applying filters"
 def request_lines(requests: DataFrame, register: DataFrame) -> DataFrame:
     """Register lines of each request's file that pass its date and voucher-type filters."""
     req = requests.select("request_id", "file_id", "report_type",
-                          F.col("from_date").alias("_from"), F.col("to_date").alias("_to"),
-                          F.col("voucher_types").alias("_types"))
+                          R.bound_date(F.col("from_date")).alias("_from"), R.bound_date(F.col("to_date")).alias("_to"),
+                          R.type_pieces(F.col("voucher_types")).alias("_types"))  # read once a request, not once a line
     j = register.join(req, "file_id", "inner")
-    keep = R.in_date_range(F.col("date"), F.col("_from"), F.col("_to")) & R.matches_types(
+    keep = R.within(F.col("date"), F.col("_from"), F.col("_to")) & R.matches_pieces(
         F.col("voucher_type"), F.col("_types"))
     return j.where(keep).drop("_from", "_to", "_types")
 
 
 def preview(requests: DataFrame, register: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """First ``n`` filtered lines of each request in file order, with the filtered total."""
+    """First ``n`` filtered lines of each request in file order, with the filtered total.
+
+    The place of each request's last line is found from the line numbers alone, so that only
+    the lines shown are sorted and shuffled with their texts.
+    """
+    order = ["row_no", "entry_no"]
     lines = request_lines(requests, register)
-    top = first_rows(lines, "request_id", ["row_no", "entry_no"], n)
-    return top.select(
+    ends = first_rows(lines.select("request_id", *order), "request_id", order, n).groupBy("request_id").agg(
+        F.max(F.struct(*order)).alias("_last"), F.max("total_rows").alias("total_rows"))
+    found = new_work_dir(register.sparkSession, "preview-ends")
+    ends.write.parquet(found)  # one row for each request
+    shown = lines.join(register.sparkSession.read.parquet(found), "request_id").where(F.struct(*order) <= F.col("_last"))
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
+    return shown.withColumn("position", place).where(F.col("position") <= n).select(
         "request_id", F.col("position").cast("int").alias("position"),
         F.col("total_rows").cast("long").alias("total_rows"),
         F.date_format("date", "yyyy-MM-dd").alias("date"),
