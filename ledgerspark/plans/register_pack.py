@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.blocks import join_in_blocks
 from ledgerspark.config import PREVIEW_ROWS, REGISTER_ALL_SHEETS, REGISTER_SHEETS
 from ledgerspark.functions.text import strip_ws
 from ledgerspark.operators import register as R
@@ -29,7 +30,7 @@ def request_lines(requests: DataFrame, register: DataFrame) -> DataFrame:
     req = requests.select("request_id", "file_id", "report_type",
                           R.bound_date(F.col("from_date")).alias("_from"), R.bound_date(F.col("to_date")).alias("_to"),
                           R.type_pieces(F.col("voucher_types")).alias("_types"))  # read once a request, not once a line
-    j = register.join(req, "file_id", "inner")
+    j = join_in_blocks(register, req, ["file_id"], "row_no")
     keep = R.within(F.col("date"), F.col("_from"), F.col("_to")) & R.matches_pieces(
         F.col("voucher_type"), F.col("_types"))
     return j.where(keep).drop("_from", "_to", "_types")
