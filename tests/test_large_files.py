@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.conform import conform_ledger, conform_register_tabular
+from ledgerspark.operators.ordering import with_position
 from ledgerspark.plans.ledger_pack import with_group_position
 from ledgerspark.plans.register_pack import request_lines
 
@@ -40,3 +41,11 @@ def test_lines_of_one_request_are_spread(spark):
     assert lines.count() == 200_000 and tasks(lines) > 1
     placed = with_group_position(lines, ("request_id",), [F.col("row_no").asc()])
     assert placed.where("position = row_no + 1").count() == 200_000 and tasks(placed) > 1
+
+
+def test_more_lines_are_sorted_by_more_tasks(spark):
+    own = large_session(spark, "2")
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")  # the places of the tasks are sent to all
+    placed = with_position(own.range(2_000_000), [F.col("id").desc()])
+    assert placed.where("position = 2000000 - id").count() == 2_000_000
+    assert tasks(placed) > 2
