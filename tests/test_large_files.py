@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.conform import conform_ledger, conform_register_tabular
 from ledgerspark.operators.ordering import with_position
+from ledgerspark.operators.summaries import approx_distinct_by
 from ledgerspark.plans.ledger_pack import with_group_position
 from ledgerspark.plans.register_pack import request_lines
 
@@ -49,3 +50,12 @@ def test_more_lines_are_sorted_by_more_tasks(spark):
     placed = with_position(own.range(2_000_000), [F.col("id").desc()])
     assert placed.where("position = 2000000 - id").count() == 2_000_000
     assert tasks(placed) > 2
+
+
+def test_sketches_of_small_groups_are_small(spark):
+    lines = spark.range(30_000).select((F.col("id") % 3000).cast("string").alias("file"), F.col("id").cast("string").alias("voucher"))
+    found = approx_distinct_by(lines, "file", "voucher", "n")
+    assert "hll_sketch_agg" in found._jdf.queryExecution().executedPlan().toString()  # not a buffer of full size for each group
+    by_file = {r["file"]: (r["lines"], r["n"]) for r in found.collect()}
+    assert abs(by_file.pop(None)[1] - 30_000) < 600
+    assert len(by_file) == 3000 and set(by_file.values()) == {(10, 10)}
