@@ -1,7 +1,10 @@
 """The lines of one very large file, and of very many files, are spread over the tasks."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.audit import with_duplicate_count
 from ledgerspark.operators.conform import conform_ledger, conform_register_tabular
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.summaries import approx_distinct_by
@@ -59,3 +62,15 @@ def test_sketches_of_small_groups_are_small(spark):
     by_file = {r["file"]: (r["lines"], r["n"]) for r in found.collect()}
     assert abs(by_file.pop(None)[1] - 30_000) < 600
     assert len(by_file) == 3000 and set(by_file.values()) == {(10, 10)}
+
+
+def test_lines_of_one_duplicate_key_are_spread(spark):
+    own = large_session(spark)
+    blank = own.range(600_000).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("row_no"), F.lit(0).alias("entry_no"),
+                                      F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("voucher_no"),
+                                      F.when(F.col("id") >= 599_990, (F.col("id") % 7).cast("string")).alias("ledger"), F.lit(0).cast("decimal(18,2)").alias("amount"))
+    counted = with_duplicate_count(blank)
+    found = {(r["ledger"], r["duplicate_count"]): r["count"] for r in counted.groupBy("ledger", "duplicate_count").count().collect()}
+    seen = Counter(str(i % 7) for i in range(599_990, 600_000))
+    assert found == {(None, 599_990): 599_990, **{(k, n if n > 1 else None): n for k, n in seen.items()}}
+    assert max(r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()) < 400_000
