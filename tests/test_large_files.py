@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.audit import with_duplicate_count
 from ledgerspark.operators.conform import conform_ledger, conform_register_tabular
 from ledgerspark.operators.ordering import with_position
+from ledgerspark.operators.reviews import latest_review_labels
 from ledgerspark.operators.summaries import approx_distinct_by
 from ledgerspark.plans.ledger_pack import with_group_position
 from ledgerspark.plans.register_pack import request_lines
@@ -74,3 +75,12 @@ def test_lines_of_one_duplicate_key_are_spread(spark):
     seen = Counter(str(i % 7) for i in range(599_990, 600_000))
     assert found == {(None, 599_990): 599_990, **{(k, n if n > 1 else None): n for k, n in seen.items()}}
     assert max(r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()) < 400_000
+
+
+def test_more_reviewed_lines_are_joined_by_more_tasks(spark):
+    own = large_session(spark, "2")
+    lines = own.range(2_000_000).select(F.col("id").alias("row_id"), F.lit(1).cast("long").alias("file_id"), F.col("id").alias("row_no"), F.lit(0).alias("entry_no"))
+    verdicts = own.range(0, 2_000_000, 1000).select(F.col("id").alias("review_id"), F.col("id").alias("row_id"), F.lit("cleared").alias("verdict"),
+                                                    F.lit("2025-05-01").cast("timestamp").alias("reviewed_at"))
+    labels = latest_review_labels(lines, verdicts)
+    assert labels.where("row_id = row_no and n_reviews = 1").count() == 2000 and tasks(labels) == 4
