@@ -84,3 +84,17 @@ def test_more_reviewed_lines_are_joined_by_more_tasks(spark):
                                                     F.lit("2025-05-01").cast("timestamp").alias("reviewed_at"))
     labels = latest_review_labels(lines, verdicts)
     assert labels.where("row_id = row_no and n_reviews = 1").count() == 2000 and tasks(labels) == 4
+
+
+def adaptive_session(spark):
+    """Plans are adapted to the size of the data, which compress well here; no table is sent to every task."""
+    own = large_session(spark)
+    own.conf.set("spark.sql.adaptive.enabled", "true")
+    return own
+
+
+def test_rows_that_compress_well_are_sorted_by_many_tasks(spark):
+    own = adaptive_session(spark)
+    placed = with_position(own.range(300_000).withColumn("text", F.lit("the same")), [F.col("id").desc()])
+    assert placed.select("_metadata.file_name").distinct().count() == 8
+    assert placed.where("position = 300000 - id").count() == 300_000
