@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.audit import with_duplicate_count
-from ledgerspark.operators.conform import conform_ledger, conform_register_tabular
+from ledgerspark.operators.conform import conform_ledger, conform_register_tabular, register_amount_texts
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.reviews import latest_review_labels
 from ledgerspark.operators.summaries import approx_distinct_by
@@ -98,3 +98,11 @@ def test_rows_that_compress_well_are_sorted_by_many_tasks(spark):
     placed = with_position(own.range(300_000).withColumn("text", F.lit("the same")), [F.col("id").desc()])
     assert placed.select("_metadata.file_name").distinct().count() == 8
     assert placed.where("position = 300000 - id").count() == 300_000
+
+
+def test_amounts_that_compress_well_are_laid_out_by_many_tasks(spark):
+    own = adaptive_session(spark)
+    files = own.createDataFrame([(1, "a.csv", ["Date", "Amount"])], "file_id long, file_name string, header array<string>")
+    rows = own.range(200_000).select(F.expr("1 + id div 1000000").alias("file_id"), F.col("id").alias("row_no"), F.array(F.lit("01/04/2024"), F.lit("7")).alias("cells"))
+    amounts = register_amount_texts(files, rows)
+    assert amounts.where("amount = '7'").count() == 200_000 and tasks(amounts) > 3
