@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.audit import with_duplicate_count
+from ledgerspark.operators.audit import duplicate_key_counts, with_duplicate_count
 from ledgerspark.operators.conform import conform_ledger, conform_register_tabular, register_amount_texts
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.reviews import latest_review_labels
@@ -106,3 +106,17 @@ def test_amounts_that_compress_well_are_laid_out_by_many_tasks(spark):
     rows = own.range(200_000).select(F.expr("1 + id div 1000000").alias("file_id"), F.col("id").alias("row_no"), F.array(F.lit("01/04/2024"), F.lit("7")).alias("cells"))
     amounts = register_amount_texts(files, rows)
     assert amounts.where("amount = '7'").count() == 200_000 and tasks(amounts) > 3
+
+
+def many_lines(own, n):
+    text = {c: F.lit(None).cast("string") for c in ("voucher_type", "party", "narration", "source_file")}
+    return own.range(n).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("row_no"), F.lit(0).alias("entry_no"), F.expr("date_from_unix_date(int(id div 1000000))").alias("date"),
+                               (F.col("id") % (n - 10)).cast("string").alias("voucher_no"), F.expr("string(id div 1000000)").alias("ledger"),
+                               F.expr("cast(10000 + id div 1000000 as decimal(18,2))").alias("amount"),
+                               *[v.alias(c) for c, v in text.items()])
+
+
+def test_duplicate_keys_are_counted_by_many_tasks(spark):
+    counts = duplicate_key_counts(many_lines(adaptive_session(spark), 100_000))
+    assert sorted(r["voucher_no"] for r in counts.where("duplicate_count = 2").collect()) == [str(i) for i in range(10)] and counts.count() == 10
+    assert tasks(counts) > 3
