@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.audit import duplicate_key_counts, with_duplicate_count
+from ledgerspark.operators.audit import duplicate_key_counts, suspicious_transactions, with_duplicate_count
 from ledgerspark.operators.conform import conform_ledger, conform_register_tabular, register_amount_texts
 from ledgerspark.operators.ordering import with_position
 from ledgerspark.operators.reviews import latest_review_labels
@@ -120,3 +120,9 @@ def test_duplicate_keys_are_counted_by_many_tasks(spark):
     counts = duplicate_key_counts(many_lines(adaptive_session(spark), 100_000))
     assert sorted(r["voucher_no"] for r in counts.where("duplicate_count = 2").collect()) == [str(i) for i in range(10)] and counts.count() == 10
     assert tasks(counts) > 3
+
+
+def test_suspicious_lines_are_sorted_by_many_tasks(spark):
+    found = suspicious_transactions(many_lines(adaptive_session(spark), 200_000))
+    assert tasks(found) == 8
+    assert [r["row_no"] for r in found.select("row_no").collect()] == list(range(200_000))
